@@ -1,0 +1,6 @@
+-- Distinct events of the captured customer table (rows with equal seq are copies).
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY seq ORDER BY seq) AS rn
+  FROM holder_changes
+  WHERE db_name || '.' || schema_name || '.' || table_name = 'FINDB.CORE.HOLDERS')
+WHERE rn = 1
