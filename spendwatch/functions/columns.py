@@ -138,3 +138,15 @@ def exceeds_threshold(total_cents: Column, threshold: Column) -> Column:
     """Strictly greater, decided on the exact cent sum; a null total never passes."""
     return (total_cents.try_cast("decimal(38,0)")
             > threshold.try_cast("decimal(38,10)") * F.lit(100))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Pass every column through a one-row generator.
+
+    The optimizer rewrites a later filter on a derived column into the
+    expression that derives it and evaluates it below the projection, which for
+    a JSON decode means parsing the payload once per reference. A filter
+    cannot move below a generator that produces the columns it reads, so
+    after this step each row is decoded exactly once and filtered afterwards.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

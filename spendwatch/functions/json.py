@@ -10,7 +10,7 @@ field. Duplicate keys do not fail the parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT_SCHEMA = "map<string,variant>"
@@ -57,3 +57,26 @@ def is_integer(value: Column) -> Column:
 
 def as_type(value: Column, sql_type: str) -> Column:
     return F.try_variant_get(value, "$", sql_type)
+
+
+def with_fields(df: DataFrame, obj: str, names: list[str], ignore_case: bool = False) -> DataFrame:
+    """Add ``__v_<name>`` (the member as a variant) and ``__t_<name>`` (its JSON
+    type name) for each name, in two projections of their own.
+
+    Later checks read these columns instead of repeating the lookup, so each
+    member is looked up and typed once per row.
+    """
+    df = df.withColumns({f"__v_{n}": field(F.col(obj), n, ignore_case) for n in names})
+    return df.withColumns({f"__t_{n}": json_type(F.col(f"__v_{n}")) for n in names})
+
+
+
+def type_is(type_name: Column, kind: str) -> Column:
+    """Whether a JSON type name is of ``kind``: integer, number, string or null."""
+    if kind == "integer":
+        return type_name.rlike(_INTEGER_TYPE)
+    if kind == "number":
+        return type_name.rlike(_NUMBER_TYPE)
+    if kind == "null":
+        return type_name == F.lit("VOID")
+    return type_name == F.lit("STRING")

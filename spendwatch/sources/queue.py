@@ -9,11 +9,11 @@ delivery, kept).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.functions import json as J
-from spendwatch.functions.columns import parse_event_time
+from spendwatch.functions.columns import computed_once, parse_event_time
 from spendwatch.operators.scan import global_row_number, time_bucket
 
 # Declared transaction fields of a queue message and their JSON types.
@@ -37,14 +37,6 @@ def distinct_deliveries(msgs: DataFrame) -> DataFrame:
     return msgs.dropDuplicates()
 
 
-def _type_ok(value: Column, kind: str) -> Column:
-    if kind == "number":
-        return J.is_number(value)
-    if kind == "integer":
-        return J.is_integer(value)
-    return J.is_string(value)
-
-
 def decode_messages(msgs: DataFrame) -> DataFrame:
     """Decode each delivery's body into the declared transaction columns.
 
@@ -52,37 +44,42 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
     missing field or JSON null gives null. ``reason`` is ``not_json`` when the
     body is not one JSON object, ``bad_type`` when a declared field has another
     JSON type, else null (``valid`` true). Rejected rows have null fields. The
-    landing columns and ``body`` are kept for rejects and arrival order.
+    landing columns and ``body`` are kept for rejects and arrival order, and
+    ``__*_any`` columns carry the fields regardless of the other fields' types,
+    for the enrichment rule, which looks at three fields only.
     """
-    obj = J.parse_object(F.col("body"))
-    with_obj = msgs.withColumn("__obj", obj)
-    vals = {name: J.field(F.col("__obj"), name, ignore_case=True) for name, _, _ in QUEUE_FIELDS}
-    bad = F.lit(False)
+    names = [name for name, _, _ in QUEUE_FIELDS]
+    df = msgs.withColumn("__obj", J.parse_object(F.col("body")))
+    df = J.with_fields(df, "__obj", names, ignore_case=True)
+    checks = {}
     for name, kind, sql_type in QUEUE_FIELDS:
-        v = vals[name]
-        present = v.isNotNull() & ~J.is_json_null(v)
-        wrong = present & ~_type_ok(v, kind)
-        if sql_type == "int":
-            wrong = wrong | (present & _type_ok(v, kind) & J.as_type(v, "int").isNull())
-        bad = bad | F.coalesce(wrong, F.lit(False))
-    reason = F.when(F.col("__obj").isNull(), F.lit("not_json")).when(bad, F.lit("bad_type"))
-    decoded = with_obj.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    return decoded.select(
-        "delivery_tag", "queue_name", "received_at", "redelivered", "body", "valid", "reason",
-        *[F.when(F.col("valid"), J.as_type(vals[name], sql_type)).alias(name) for name, _, sql_type in QUEUE_FIELDS],
-        # kept for the enrichment validity rule, which looks at three fields only
-        F.when(F.col("__obj").isNotNull(), J.is_number(vals["userid"])).alias("__userid_is_number"),
-        F.when(F.col("__obj").isNotNull(), J.as_type(vals["userid"], "double")).alias("__userid_any"),
-        F.when(F.col("__obj").isNotNull(), (vals["amount"].isNull() | J.is_json_null(vals["amount"])
-                                            | J.is_number(vals["amount"]))).alias("__amount_ok"),
-        F.when(F.col("__obj").isNotNull() & J.is_number(vals["amount"]),
-               J.as_type(vals["amount"], "double")).alias("__amount_any"),
-        F.when(F.col("__obj").isNotNull() & J.is_string(vals["transaction_timestamp"]),
-               J.as_type(vals["transaction_timestamp"], "string")).alias("__ts_text_any"),
-        F.when(F.col("__obj").isNotNull(), J.as_type(vals["credit_card_number"], "string")).alias("__card_any"),
-        F.when(F.col("__obj").isNotNull(), J.as_type(vals["ip_address"], "string")).alias("__ip_any"),
-        F.when(F.col("__obj").isNotNull(), J.as_type(vals["transaction_id"], "int")).alias("__txid_any"),
-    )
+        t = F.col(f"__t_{name}")
+        v = F.col(f"__v_{name}")
+        typed = J.as_type(v, sql_type)
+        good = J.type_is(t, kind) & typed.isNotNull()
+        checks[f"__x_{name}"] = F.when(good, typed)
+        checks[f"__bad_{name}"] = t.isNotNull() & ~J.type_is(t, "null") & ~good
+    df = df.withColumns(checks)
+    bad = F.lit(False)
+    for name in names:
+        bad = bad | F.col(f"__bad_{name}")
+    obj_ok = F.col("__obj").isNotNull()
+    df = df.withColumn("reason", F.when(~obj_ok, F.lit("not_json")).when(bad, F.lit("bad_type")))
+    valid = F.col("reason").isNull()
+    amount_t = F.col("__t_amount")
+    return computed_once(df.select(
+        "delivery_tag", "queue_name", "received_at", "redelivered", "body", valid.alias("valid"), "reason",
+        *[F.when(valid, F.col(f"__x_{name}")).alias(name) for name in names],
+        (obj_ok & J.type_is(F.col("__t_userid"), "number")).alias("__userid_is_number"),
+        F.col("__x_userid").alias("__userid_any"),
+        (obj_ok & (amount_t.isNull() | J.type_is(amount_t, "null") | J.type_is(amount_t, "number")))
+        .alias("__amount_ok"),
+        F.col("__x_amount").alias("__amount_any"),
+        F.col("__x_transaction_timestamp").alias("__ts_text_any"),
+        J.as_type(F.col("__v_credit_card_number"), "string").alias("__card_any"),
+        J.as_type(F.col("__v_ip_address"), "string").alias("__ip_any"),
+        F.col("__x_transaction_id").alias("__txid_any"),
+    ))
 
 
 def queue_json_decode(msgs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.functions import json as J
-from spendwatch.functions.columns import cast_timestamp_seconds
+from spendwatch.functions.columns import cast_timestamp_seconds, computed_once
 
 # Registered transaction schemas: field -> JSON type. 210002 adds ip_address.
 TRANSACTION_SCHEMAS: dict[int, dict[str, str]] = {
@@ -62,49 +62,39 @@ def _frame_parts(value: Column) -> dict[str, Column]:
     return {"framed": framed, "schema_id": schema_id, "text": F.when(text_ok, text)}
 
 
-def _kind_ok(v: Column, kind: str) -> Column:
-    if kind == "integer":
-        return J.is_integer(v)
-    if kind == "number":
-        return J.is_number(v)
-    return J.is_string(v)
-
-
-def _present(v: Column) -> Column:
-    return v.isNotNull() & ~J.is_json_null(v)
-
-
 def decode_framed(records: DataFrame, schemas: Mapping[int, Mapping[str, str]] = TRANSACTION_SCHEMAS) -> DataFrame:
-    """Frame, schema id and parsed object of each record, plus per-field type checks.
+    """Frame, schema id and parsed object of each record, plus per-field checks.
 
-    Adds ``schema_id`` (int or null), ``__stage`` (first failing stage or null)
-    and, per merged column, the typed value when present with the declared type
-    in the record's schema (``__ok_<f>``/``__bad_<f>`` flags alongside).
+    Adds ``schema_id`` (int or null), ``__stage`` (first failing decoding stage
+    or null) and, per merged column, ``__val_<f>`` (the typed value when present
+    with the declared type in the record's schema) and ``__bad_<f>`` (present in
+    the record's schema with another type, JSON null included).
     """
     parts = _frame_parts(F.col("value"))
     known = F.col("schema_id").isin([int(s) for s in schemas])
-    df = records.withColumns({"__framed": parts["framed"], "schema_id": parts["schema_id"].cast("int")})
-    df = df.withColumn("__obj", F.when(F.col("__framed") & known, J.parse_object(parts["text"])))
+    df = records.withColumns({"__framed": F.coalesce(parts["framed"], F.lit(False)),
+                              "schema_id": parts["schema_id"].cast("int"), "__text": parts["text"]})
+    df = df.withColumn("__obj", F.when(F.col("__framed") & known, J.parse_object(F.col("__text"))))
     stage = (F.when(F.col("value").isNull(), F.lit("null_value"))
              .when(~F.col("__framed"), F.lit("unframed"))
              .when(~known, F.lit("unknown_schema"))
              .when(F.col("__obj").isNull(), F.lit("not_json")))
     df = df.withColumn("__stage", stage)
+    df = J.with_fields(df, "__obj", [n for n, _ in MERGED_COLUMNS])
     cols = {}
     for name, sql_type in MERGED_COLUMNS:
-        v = J.field(F.col("__obj"), name)
+        t = F.col(f"__t_{name}")
         in_schema = F.lit(False)
         kind_ok = F.lit(False)
         for sid, fields in schemas.items():
             if name in fields:
                 here = F.col("schema_id") == F.lit(int(sid))
                 in_schema = in_schema | here
-                kind_ok = kind_ok | (here & _kind_ok(v, fields[name]))
-        typed = J.as_type(v, sql_type)
-        good = F.coalesce(in_schema & _present(v) & kind_ok & typed.isNotNull(), F.lit(False))
+                kind_ok = kind_ok | (here & J.type_is(t, fields[name]))
+        typed = J.as_type(F.col(f"__v_{name}"), sql_type)
+        good = F.coalesce(in_schema & kind_ok & typed.isNotNull(), F.lit(False))
         cols[f"__val_{name}"] = F.when(good, typed)
-        # a member of the record's schema that is present (JSON null included) with another type
-        cols[f"__bad_{name}"] = F.coalesce(in_schema & v.isNotNull() & ~good, F.lit(False))
+        cols[f"__bad_{name}"] = F.coalesce(in_schema & t.isNotNull() & ~good, F.lit(False))
     return df.withColumns(cols)
 
 
@@ -112,8 +102,8 @@ def framed_json_decode(records: DataFrame) -> DataFrame:
     """One row per record: schema id, ok flag and the merged typed columns."""
     d = decode_framed(records)
     ok = F.col("__stage").isNull()
-    return d.select("partition", "offset", "schema_id", ok.alias("ok"),
-                    *[F.when(ok, F.col(f"__val_{n}")).alias(n) for n, _ in MERGED_COLUMNS])
+    return computed_once(d.select("partition", "offset", "schema_id", ok.alias("ok"),
+                                  *[F.when(ok, F.col(f"__val_{n}")).alias(n) for n, _ in MERGED_COLUMNS]))
 
 
 def transaction_contract_check(records: DataFrame) -> DataFrame:
@@ -128,16 +118,19 @@ def transaction_contract_check(records: DataFrame) -> DataFrame:
     v = F.col("value")
     zero_first = F.substring(v, 1, 1) == F.unhex(F.lit("00"))
     payload = F.when(zero_first, F.substring(v, 6, 1 << 30)).otherwise(v).cast("string")
-    df = records.withColumn("__obj", J.parse_object(F.when(F.is_valid_utf8(payload), payload)))
+    df = records.withColumn("__payload", payload)
+    df = df.withColumn("__obj", J.parse_object(F.when(F.is_valid_utf8(F.col("__payload")), F.col("__payload"))))
+    df = J.with_fields(df, "__obj", CONTRACT_ORDER)
     contract = TRANSACTION_SCHEMAS[210002]
     failed = F.when(v.isNull() | F.col("__obj").isNull(), F.lit("$"))
     for name in CONTRACT_ORDER:
-        f = J.field(F.col("__obj"), name)
-        good = _kind_ok(f, contract[name])
+        t = F.col(f"__t_{name}")
+        good = J.type_is(t, contract[name])
         if name == "credit_card_number":
-            good = good & J.as_type(f, "string").rlike(CARD_PATTERN)
-        failed = failed.when(f.isNotNull() & ~F.coalesce(good, F.lit(False)), F.lit(name))
-    return df.select("partition", "offset", failed.isNull().alias("valid"), failed.alias("failed"))
+            good = good & J.as_type(F.col(f"__v_{name}"), "string").rlike(CARD_PATTERN)
+        failed = failed.when(t.isNotNull() & ~F.coalesce(good, F.lit(False)), F.lit(name))
+    checked = df.withColumn("failed", failed)
+    return computed_once(checked.select("partition", "offset", F.col("failed").isNull().alias("valid"), "failed"))
 
 
 def transaction_topic_intake(records: DataFrame) -> DataFrame:
@@ -154,21 +147,21 @@ def transaction_topic_intake(records: DataFrame) -> DataFrame:
         bad_type = bad_type | F.col(f"__bad_{name}")
     card = F.col("__val_credit_card_number")
     bad_card = card.isNotNull() & ~card.rlike(CARD_PATTERN)
-    event_ts = cast_timestamp_seconds(F.col("__val_transaction_timestamp"))
+    d = d.withColumn("__event_ts", cast_timestamp_seconds(F.col("__val_transaction_timestamp")))
     reason = (F.when(F.col("__stage").isNotNull(), F.col("__stage"))
               .when(bad_type, F.lit("bad_type"))
               .when(bad_card, F.lit("bad_card"))
-              .when(event_ts.isNull(), F.lit("no_event_time")))
+              .when(F.col("__event_ts").isNull(), F.lit("no_event_time")))
     d = d.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    return d.select(
+    return computed_once(d.select(
         "partition", "offset", valid.alias("valid"), "reason", "schema_id",
         *[F.when(valid, F.col(f"__val_{n}")).alias(n) for n in ("user_id", "transaction_timestamp")],
-        F.when(valid, event_ts).alias("event_ts"),
+        F.when(valid, F.col("__event_ts")).alias("event_ts"),
         *[F.when(valid, F.col(f"__val_{n}")).alias(n) for n in ("amount", "ip_address", "transaction_id",
                                                                  "credit_card_number")],
         "timestamp", "value",
-    )
+    ))
 
 
 INTAKE_COLUMNS = ["partition", "offset", "valid", "reason", "schema_id", "user_id", "transaction_timestamp",
