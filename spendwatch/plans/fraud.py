@@ -70,29 +70,53 @@ def enrich_at_time(txns: DataFrame, events: DataFrame, keep_unmatched: bool = Fa
 def enriched_queue_transactions(msgs: DataFrame, changes: DataFrame) -> DataFrame:
     """Queued transactions with the customer's state at their time, with the
     arrival and event-time columns kept for the later stages."""
-    joined = enrich_at_time(queue_transactions(msgs), holder_events(changes))
+    return enriched_queue_transactions_from(queue_transactions(msgs), changes)
+
+
+def enrichment_outcome(txns: DataFrame, changes: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Every validated queued transaction with its enrichment or the reason it
+    is dropped (``reason`` null when enriched), from one as-of join."""
+    events = holder_events(changes)
+    joined = enrich_at_time(txns, events, keep_unmatched=True)
+    known = events.select(F.col("id").alias("customer_id")).distinct().withColumn("__known", F.lit(True))
+    missing = F.col("version").isNull()
+    joined = joined.join(known, on="customer_id", how="left")
+    reason = (F.when(F.col("customer_id").isNull(), F.lit("fractional_userid"))
+              .when(~missing & F.col("version.deleted"), F.lit("deleted"))
+              .when(missing & F.col("__known").isNull(), F.lit("unknown_customer"))
+              .when(missing, F.lit("not_yet_captured")))
+    return joined.select(
+        "userid", "credit_card_number", "amount", "transaction_timestamp",
+        full_name(F.col("version.first_name"), F.col("version.last_name")).alias("full_name"),
+        F.col("version.avg_credit_spend").alias("avg_credit_spend"),
+        F.col("version.email").alias("email"),
+        "customer_id", "event_ts", "delivery_tag", "received_at", "body", reason.alias("reason"),
+        *(extra or []))
+
+
+def enriched_queue_transactions_from(txns: DataFrame, changes: DataFrame,
+                                     extra: list[str] | None = None) -> DataFrame:
+    """Enrich already validated queued transactions (see ``queue_transactions``);
+    ``extra`` columns of the transactions are carried along."""
+    joined = enrich_at_time(txns, holder_events(changes))
     kept = joined.where(~F.col("version.deleted"))
     return kept.select(
         "userid", "credit_card_number", "amount", "transaction_timestamp",
         full_name(F.col("version.first_name"), F.col("version.last_name")).alias("full_name"),
         F.col("version.avg_credit_spend").alias("avg_credit_spend"),
         F.col("version.email").alias("email"),
-        "customer_id", "event_ts", "delivery_tag", "received_at", "body")
+        "customer_id", "event_ts", "delivery_tag", "received_at", "body", *(extra or []))
 
 
 def unmatched_queue_transactions(msgs: DataFrame, changes: DataFrame) -> DataFrame:
     """Valid queued transactions that enrichment drops, each with one reason."""
-    events = holder_events(changes)
-    joined = enrich_at_time(queue_transactions(msgs), events, keep_unmatched=True)
-    dropped = joined.where(F.col("version").isNull() | F.col("version.deleted"))
-    known = events.select(F.col("id").alias("customer_id")).distinct().withColumn("__known", F.lit(True))
-    dropped = dropped.join(known, on="customer_id", how="left")
-    reason = (F.when(F.col("customer_id").isNull(), F.lit("fractional_userid"))
-              .when(F.col("version.deleted"), F.lit("deleted"))
-              .when(F.col("__known").isNull(), F.lit("unknown_customer"))
-              .otherwise(F.lit("not_yet_captured")))
-    return dropped.select("delivery_tag", "received_at", "userid", "transaction_timestamp", "amount",
-                          reason.alias("reason"))
+    return unmatched_from(queue_transactions(msgs), changes)
+
+
+def unmatched_from(txns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Already validated queued transactions that enrichment drops, with the reason."""
+    dropped = enrichment_outcome(txns, changes).where(F.col("reason").isNotNull())
+    return dropped.select("delivery_tag", "received_at", "userid", "transaction_timestamp", "amount", "reason")
 
 
 def updating_alerts(enriched: DataFrame) -> DataFrame:
@@ -213,15 +237,17 @@ def append_alerts(enriched: DataFrame) -> DataFrame:
     return spend.select(*ALERT_F_COLUMNS)
 
 
-def append_documents(alerts: DataFrame, topic: str = "alerts") -> DataFrame:
+def append_documents(alerts: DataFrame, topic: str = "alerts", batch: int = 0) -> DataFrame:
     """Alert documents keyed by their position in the alert log.
 
-    Alerts are written to the log in key order, so the position of an alert
-    (and its ``_id``, a hash of topic and position) is the same on every replay.
+    A batch of alerts is written to the log in key order, so the position of an
+    alert (batch, rank in the batch) and its ``_id``, a hash of topic and
+    position, are the same on every replay of that batch.
     """
     b = alerts.withColumn("__bucket", time_bucket("window_start", 86400))
     positioned = global_row_number(b, "__bucket", ["window_start", *ALERT_F_GROUP], "__position")
-    doc_id = F.sha2(F.concat_ws("/", F.lit(topic), F.lit("0"), F.col("__position").cast("string")), 256)
+    doc_id = F.sha2(F.concat_ws("/", F.lit(topic), F.lit(str(int(batch))),
+                                F.col("__position").cast("string")), 256)
     return positioned.select(doc_id.alias("_id"), *ALERT_F_COLUMNS)
 
 
