@@ -44,9 +44,9 @@ def carry_scan(rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
         summaries = [F.max(c).alias(c) for c in columns]
     else:
         raise ValueError(f"unknown scan {how!r}")
-    # One shuffle of the rows by (key, bucket) serves the bucket summaries, the
-    # join of the carried values and the row-level window: the second use is a
-    # reused exchange, so the input is computed once.
+    # One shuffle of the rows by (key, bucket) serves the join of the carried
+    # values and the row-level window; the bucket summaries read the same rows
+    # pruned to the scanned columns.
     rows = rows.repartition(*keys, bucket)
     per_bucket = rows.groupBy(*keys, bucket).agg(*summaries)
 

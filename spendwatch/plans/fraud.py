@@ -78,9 +78,12 @@ def enrichment_outcome(txns: DataFrame, changes: DataFrame, extra: list[str] | N
     is dropped (``reason`` null when enriched), from one as-of join."""
     events = holder_events(changes)
     joined = enrich_at_time(txns, events, keep_unmatched=True)
+    # only transactions without a version need to know whether the customer
+    # exists at all, so only they meet the (distinct) customer ids
     known = events.select(F.col("id").alias("customer_id")).distinct().withColumn("__known", F.lit(True))
     missing = F.col("version").isNull()
-    joined = joined.join(known, on="customer_id", how="left")
+    joined = joined.where(~missing).withColumn("__known", F.lit(True)).unionByName(
+        joined.where(missing).join(known, on="customer_id", how="left"))
     reason = (F.when(F.col("customer_id").isNull(), F.lit("fractional_userid"))
               .when(~missing & F.col("version.deleted"), F.lit("deleted"))
               .when(missing & F.col("__known").isNull(), F.lit("unknown_customer"))
@@ -392,3 +395,39 @@ def emit_on_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed two-hour account totals of on-time topic transactions."""
     (records,) = _inputs(spark, data_dir, "txn_topic")
     return closed_window_totals(records)
+
+
+def topic_account_alerts(txns: DataFrame, events: DataFrame) -> DataFrame:
+    """Per-account two-hour alerts over topic transactions joined to the version
+    in force at their time."""
+    enriched = asof_version_join(txns, events).withColumn("event_ts", F.col("transaction_timestamp"))
+    spend = window_spend(enriched, "event_ts", ["user_id"])
+    return over_threshold(spend).select("window_start", "window_end", "user_id", "total_credit_spend",
+                                        "avg_credit_spend")
+
+
+def unmatched_topic(txns: DataFrame, events: DataFrame) -> DataFrame:
+    """Valid topic transactions that the as-of join drops, with the reason."""
+    versions = events.withColumn("valid_from", F.when(F.col("op") != F.lit("R"), F.col("change_ts")))
+    joined = asof_join(txns, versions, "user_id", "event_ts", "id", F.col("valid_from"), "seq", ["op"],
+                       keep_unmatched=True)
+    dropped = joined.where(F.col("version").isNull() | (F.col("version.op") == "D"))
+    known = events.select(F.col("id").alias("user_id")).distinct().withColumn("__known", F.lit(True))
+    dropped = dropped.join(known, on="user_id", how="left")
+    reason = (F.when(F.col("version").isNotNull(), F.lit("deleted"))
+              .when(F.col("__known").isNull(), F.lit("unknown_customer"))
+              .otherwise(F.lit("not_yet_captured")))
+    return dropped.select("partition", "offset", "user_id", F.col("event_ts").alias("transaction_timestamp"),
+                          "amount", reason.alias("reason"))
+
+
+def stolen_card_by_account_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose two-hour topic spend exceeds the threshold in force at each transaction."""
+    records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
+    return topic_account_alerts(valid_topic_transactions(records), holder_events(changes))
+
+
+def unmatched_topic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid topic transactions without a customer version at their time, with the reason."""
+    records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
+    return unmatched_topic(valid_topic_transactions(records), holder_events(changes))
