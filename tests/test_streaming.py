@@ -104,3 +104,22 @@ def test_compacted_log_answers_like_the_whole_log(spark, sf001):
     full = fraud.enrich_at_time(txns, log).select("delivery_tag", "version")
     small = fraud.enrich_at_time(txns, compacted).select("delivery_tag", "version")
     assert_same(rows_of(small), rows_of(full))
+
+
+def test_queue_ingest_restart_writes_each_record_once(spark, sf0001):
+    from spendwatch.sources.queue import queue_ingest
+    from spendwatch.streaming.ingest import QueueIngestJob, start_queue_ingest
+
+    data = tempfile.mkdtemp(prefix="qi-data-")
+    work = tempfile.mkdtemp(prefix="qi-work-")
+    _split(spark, sf0001, data, "queue_msgs", "received_at", 3, upto=2)
+    job = QueueIngestJob(spark, f"{work}/topic")
+    start_queue_ingest(streams.distinct_delivery_stream(spark, data, 1), job, f"{work}/ckpt").awaitTermination()
+    # the last file lands while the job is stopped
+    df = read_table(spark, sf0001, "queue_msgs")
+    df.withColumn("__p", F.ntile(3).over(Window.orderBy("received_at"))).where("__p = 3").drop("__p") \
+        .coalesce(1).write.mode("append").parquet(os.path.join(data, "queue_msgs.parquet"))
+    start_queue_ingest(streams.distinct_delivery_stream(spark, data, 1), job, f"{work}/ckpt").awaitTermination()
+    got = job.records()
+    assert got.count() == got.select("offset").distinct().count()
+    assert_same(rows_of(got), rows_of(queue_ingest(df)))
