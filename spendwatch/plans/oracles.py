@@ -2,8 +2,9 @@
 
 Each ``sql/<name>.sql`` file computes one query's result over views named
 after the input relations, with a different formulation from the Spark plan
-(window functions, ``arg_max``, ``ASOF JOIN``). Queries over enriched queued
-transactions read a view ``enriched``, defined by ``sql/queue_enrichment.sql``.
+(window functions, ``arg_max``, ``ASOF JOIN``). Some read a derived view:
+``enriched`` (``sql/queue_enrichment.sql``), ``versions``
+(``sql/customer_versions.sql``) or ``current`` (``sql/current_customers.sql``).
 """
 
 from __future__ import annotations
@@ -12,24 +13,38 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Queries whose reference SQL reads the ``enriched`` view.
-ON_ENRICHED = ("enriched_transactions_k", "stolen_card_by_account", "stolen_card_updating",
-               "account_window_spend")
+# Query -> the derived view its SQL reads, and the file defining that view.
+DERIVED = {
+    "enriched_transactions_k": ("enriched", "queue_enrichment"),
+    "stolen_card_by_account": ("enriched", "queue_enrichment"),
+    "stolen_card_updating": ("enriched", "queue_enrichment"),
+    "account_window_spend": ("enriched", "queue_enrichment"),
+    "window_spend_as_written": ("enriched", "queue_enrichment"),
+    "tumble_assign": ("enriched", "queue_enrichment"),
+    "customer_validity_ranges": ("versions", "customer_versions"),
+    "customer_full_names": ("current", "current_customers"),
+}
 
 PLAIN = ("current_customers", "customers_as_of", "customer_versions", "customer_table_load",
-         "cdc_snapshot_diff", "customer_change_compaction", "holder_table_merge", "redelivery_duplicates")
+         "cdc_snapshot_diff", "customer_change_compaction", "holder_table_merge", "redelivery_duplicates",
+         "cdc_table_filter", "cdc_topic_route", "cdc_lob_split", "numeric_best_fit", "mask_dob",
+         "threshold_bump", "customers_by_first_name", "cdc_change_feed", "cdc_snapshot", "queue_ingest")
 
 
-def reference_sql(name: str) -> str:
+def _body(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if name in ON_ENRICHED:
-        enrichment = (SQL_DIR / "queue_enrichment.sql").read_text()
-        body = "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
-        if body.upper().startswith("WITH "):
-            body = "," + body[len("WITH"):]
-        return f"WITH enriched AS (\n{enrichment}\n)\n{body}"
-    return text
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+
+
+def reference_sql(name: str) -> str:
+    if name not in DERIVED:
+        return (SQL_DIR / f"{name}.sql").read_text()
+    view, source = DERIVED[name]
+    body = _body(name)
+    if body.upper().startswith("WITH "):
+        body = "," + body[len("WITH"):]
+    return f"WITH {view} AS (\n{_body(source)}\n)\n{body}"
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in PLAIN + ON_ENRICHED}
+    return {name: reference_sql(name) for name in (*PLAIN, *DERIVED)}
