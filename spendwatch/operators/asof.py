@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from spendwatch.operators.scan import carry_scan, time_bucket
 
-# Default time bucket, in seconds, for splitting one key's timeline.
-TIME_BUCKET_SECONDS = 3600
+# Default time bucket, in seconds, for splitting one key's timeline. Size it so
+# that the busiest key's rows in one bucket fit a task; smaller buckets mean
+# more (narrow) bucket summaries for sparse keys.
+TIME_BUCKET_SECONDS = 60
 
 # Time given to versions that hold at any time (snapshot rows).
 ALWAYS = "0001-01-01 00:00:00"

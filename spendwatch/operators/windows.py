@@ -26,7 +26,7 @@ WINDOW_SECONDS = 2 * 3600
 GRACE_SECONDS = 24 * 3600
 
 # Arrival-time buckets for watermark scans over a whole log.
-ARRIVAL_BUCKET_SECONDS = 600
+ARRIVAL_BUCKET_SECONDS = 60
 
 
 def window_bounds(ts: Column | str, seconds: int = WINDOW_SECONDS) -> tuple[Column, Column]:

@@ -27,7 +27,7 @@ QUEUE_FIELDS = [
 ]
 
 # Width of the arrival-time buckets used to rank messages without one task.
-ARRIVAL_BUCKET_SECONDS = 600
+ARRIVAL_BUCKET_SECONDS = 60
 
 ARRIVAL_ORDER = ["received_at", "delivery_tag", "body"]
 
