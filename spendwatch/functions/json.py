@@ -28,9 +28,11 @@ def field(obj: Column, name: str, ignore_case: bool = False) -> Column:
     """The value of one member (a variant), or null when it is absent."""
     if not ignore_case:
         return F.try_element_at(obj, F.lit(name))
+    # the exact spelling is looked up directly; only when it is absent are all
+    # members compared without regard to case
     lowered = name.lower()
     matches = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]) == F.lit(lowered))
-    return F.try_element_at(matches, F.lit(1))["value"]
+    return F.coalesce(F.try_element_at(obj, F.lit(name)), F.try_element_at(matches, F.lit(1))["value"])
 
 
 def json_type(value: Column) -> Column:
