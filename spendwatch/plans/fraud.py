@@ -26,7 +26,7 @@ from spendwatch.operators.changes import STATE_COLUMNS, customer_versions, newes
 from spendwatch.operators.scan import global_row_number, time_bucket
 from spendwatch.operators.windows import (GRACE_SECONDS, alert_changes, late_flag, over_threshold,
                                           tumble, watermark_before, window_bounds, window_spend)
-from spendwatch.session import use_utc
+from spendwatch.session import stored, use_utc
 from spendwatch.sources.cdc import holder_events
 from spendwatch.sources.queue import ARRIVAL_BUCKET_SECONDS, ARRIVAL_ORDER, queue_transactions
 from spendwatch.sources.tables import read_table
@@ -146,7 +146,7 @@ def with_arrival_no(rows: DataFrame) -> DataFrame:
 
 
 def updating_alert_changes(enriched: DataFrame) -> DataFrame:
-    rows = with_arrival_no(tumble(enriched, "event_ts"))
+    rows = with_arrival_no(tumble(stored(enriched), "event_ts"))
     rows = rows.withColumn("window_start", format_window_start("window_start"))
     changes = alert_changes(rows, ["window_start", *ALERT_K_GROUP], "arrival_no")
     return changes.select("arrival_no", "action", "window_start", *ALERT_K_GROUP, "total_credit_spend",
@@ -165,7 +165,7 @@ def keyed_documents(changes: DataFrame, key: list[str]) -> DataFrame:
 
 
 def grace_status(enriched: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    rows = with_arrival_no(tumble(enriched, "event_ts"))
+    rows = with_arrival_no(tumble(stored(enriched), "event_ts"))
     rows = watermark_before(rows, "event_ts", ["arrival_no"], "received_at")
     wm = F.col("watermark")
     status = (F.when(wm.isNull() | (F.col("window_end") > wm), F.lit("on_time"))
@@ -267,7 +267,7 @@ def topic_late_rows(records: DataFrame, delay_seconds: int = 0) -> DataFrame:
 def closed_window_totals(records: DataFrame) -> DataFrame:
     """Per window and user, totals of on-time rows, for windows the final
     watermark has passed; each group once."""
-    marked = topic_late_rows(records)
+    marked = stored(topic_late_rows(records))
     final_wm = marked.select(F.max("event_ts")).scalar()
     on_time = tumble(marked.where(~F.col("late")), "event_ts")
     grouped = on_time.groupBy("window_start", "window_end", "user_id").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -26,16 +26,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        current = warehouse.rstrip("/") + "/_spendwatch_checkpoints"
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_spendwatch_checkpoints"
+    sc.setCheckpointDir(current)
+    current = sc.getCheckpointDir() or current
     return current.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Store an intermediate result between stages and continue from it.
+
+    Writes ``df`` once to the shared checkpoint folder (a reliable checkpoint,
+    which also cuts the lineage); later steps that read it more than once
+    read the stored copy instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.sinks.documents import BATCH_COLUMN, _exists, _write_batch
+from spendwatch.sinks.documents import BATCH_COLUMN, path_exists, write_batch
 
 
 def write_topics(df: DataFrame, path: str, topic_col: str = "topic", batch_id: int | None = None) -> None:
@@ -38,12 +38,12 @@ def write_hashed(df: DataFrame, path: str, key_col: str, partitions: int) -> Non
 def record_progress(spark: SparkSession, path: str, batch_id: int, **values) -> None:
     """Record one completed batch's progress values (one row)."""
     cols = [F.lit(v).alias(k) for k, v in values.items()]
-    _write_batch(spark.range(1).select(*cols), path, batch_id)
+    write_batch(spark.range(1).select(*cols), path, batch_id)
 
 
 def last_progress(spark: SparkSession, path: str) -> dict | None:
     """Progress values of the last completed batch, or None before the first."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     rows = spark.read.parquet(path).orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect()
     return rows[0].asDict() if rows else None

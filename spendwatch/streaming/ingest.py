@@ -25,7 +25,7 @@ class QueueIngestJob:
 
     def _next_offset(self, batch_id: int) -> int:
         path = f"{self.dir}/_offsets"
-        if documents._exists(self.spark, path):
+        if documents.path_exists(self.spark, path):
             rows = (self.spark.read.parquet(path).where(F.col(BATCH_COLUMN) < F.lit(batch_id))
                     .orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect())
             if rows:
@@ -40,8 +40,8 @@ class QueueIngestJob:
                                 F.encode("body", "UTF-8").alias("value"), F.col("received_at").alias("timestamp"),
                                 "redelivered").persist()
         count = records.count()
-        documents._write_batch(records, f"{self.dir}/records", batch_id)
-        documents._write_batch(self.spark.range(1).select(F.lit(start + count).cast("long").alias("next_offset")),
+        documents.write_batch(records, f"{self.dir}/records", batch_id)
+        documents.write_batch(self.spark.range(1).select(F.lit(start + count).cast("long").alias("next_offset")),
                                f"{self.dir}/_offsets", batch_id)
         records.unpersist()
 

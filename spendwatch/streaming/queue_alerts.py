@@ -109,7 +109,7 @@ class QueueAlertJob:
     def _previous(self, batch_id: int) -> dict:
         """Progress of the last completed batch before ``batch_id``."""
         path = self._path("_progress")
-        if documents._exists(self.spark, path):
+        if documents.path_exists(self.spark, path):
             rows = (self.spark.read.parquet(path).where(F.col(BATCH_COLUMN) < F.lit(batch_id))
                     .orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect())
             if rows:
@@ -151,7 +151,7 @@ class QueueAlertJob:
             cutoff = max_event - self.retention
             log = compact_log(log, cutoff if oldest is None else min(cutoff, oldest))
         log = log.persist()
-        documents._write_batch(log, self._path("log"), batch_id)
+        documents.write_batch(log, self._path("log"), batch_id)
 
         if final:
             ready, waiting = pending, pending.where(F.lit(False))
@@ -160,17 +160,17 @@ class QueueAlertJob:
         else:
             h = F.lit(max_change).cast("timestamp")
             ready, waiting = pending.where(F.col("event_ts") < h), pending.where(F.col("event_ts") >= h)
-        documents._write_batch(waiting, self._path("pending"), batch_id)
+        documents.write_batch(waiting, self._path("pending"), batch_id)
 
         outcome = fraud.enrichment_outcome(ready, log, extra=["late"]).persist()
         enriched = outcome.where(F.col("reason").isNull()).drop("reason")
-        documents._write_batch(enriched.drop("late"), self._path("enriched"), batch_id)
+        documents.write_batch(enriched.drop("late"), self._path("enriched"), batch_id)
         late = marked.where("late").select("delivery_tag", "received_at", "body", F.lit("late").alias("reason"))
         dropped = outcome.where(F.col("reason").isNotNull()).select("delivery_tag", "received_at", "body", "reason")
-        documents._write_batch(late.unionByName(dropped), self._path("rejects"), batch_id)
+        documents.write_batch(late.unionByName(dropped), self._path("rejects"), batch_id)
 
         self._update_alerts(enriched.where(~F.col("late")), batch_id, prev[BATCH_COLUMN], max_event, max_change, final)
-        documents._write_batch(
+        documents.write_batch(
             spark.range(1).select(F.lit(max_change).cast("timestamp").alias("max_change"),
                                   F.lit(max_event).cast("timestamp").alias("max_event")),
             self._path("_progress"), batch_id)
@@ -220,7 +220,7 @@ class QueueAlertJob:
             closed = (bound <= F.lit(max_event).cast("timestamp")) & \
                 (F.col("window_end") <= F.lit(max_change).cast("timestamp"))
             state = state.where(~closed)
-        documents._write_batch(state, self._path("groups"), batch_id)
+        documents.write_batch(state, self._path("groups"), batch_id)
         merged.unpersist()
 
     def flush(self, batch_id: int) -> None:
@@ -229,7 +229,7 @@ class QueueAlertJob:
 
     def last_batch(self):
         path = self._path("_progress")
-        if not documents._exists(self.spark, path):
+        if not documents.path_exists(self.spark, path):
             return None
         return self.spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
 
