@@ -159,6 +159,8 @@ def spread_for_decoding(df: DataFrame) -> DataFrame:
     Inputs already split finer than that are returned unchanged, so at scale
     this adds no shuffle.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

@@ -123,3 +123,9 @@ def test_queue_ingest_restart_writes_each_record_once(spark, sf0001):
     got = job.records()
     assert got.count() == got.select("offset").distinct().count()
     assert_same(rows_of(got), rows_of(queue_ingest(df)))
+
+
+def test_every_version_stream_matches_batch(spark, sf0001):
+    got = streams.enriched_transactions_f_stream(spark, sf0001)
+    expected = fraud.enriched_transactions_f(spark, sf0001)
+    assert_same(rows_of(got.select(expected.columns)), rows_of(expected))
