@@ -93,7 +93,8 @@ def enrichment_outcome(txns: DataFrame, changes: DataFrame, extra: list[str] | N
         full_name(F.col("version.first_name"), F.col("version.last_name")).alias("full_name"),
         F.col("version.avg_credit_spend").alias("avg_credit_spend"),
         F.col("version.email").alias("email"),
-        "customer_id", "event_ts", "delivery_tag", "received_at", "body", reason.alias("reason"),
+        "customer_id", "event_ts", "delivery_tag", "received_at", "body", "queue_name", "redelivered",
+        reason.alias("reason"),
         *(extra or []))
 
 
@@ -108,7 +109,8 @@ def enriched_queue_transactions_from(txns: DataFrame, changes: DataFrame,
         full_name(F.col("version.first_name"), F.col("version.last_name")).alias("full_name"),
         F.col("version.avg_credit_spend").alias("avg_credit_spend"),
         F.col("version.email").alias("email"),
-        "customer_id", "event_ts", "delivery_tag", "received_at", "body", *(extra or []))
+        "customer_id", "event_ts", "delivery_tag", "received_at", "body", "queue_name", "redelivered",
+        *(extra or []))
 
 
 def unmatched_queue_transactions(msgs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -142,7 +144,9 @@ def account_alerts(enriched: DataFrame) -> DataFrame:
 def with_arrival_no(rows: DataFrame) -> DataFrame:
     """Number rows 0, 1, ... in arrival order (received_at, delivery_tag, body)."""
     b = rows.withColumn("__abucket", time_bucket("received_at", ARRIVAL_BUCKET_SECONDS))
-    return global_row_number(b, "__abucket", ARRIVAL_ORDER, "arrival_no").drop("__abucket")
+    # landing columns that can still tell two deliveries apart break full ties
+    ties = [c for c in ("queue_name", "redelivered") if c in rows.columns]
+    return global_row_number(b, "__abucket", ARRIVAL_ORDER + ties, "arrival_no").drop("__abucket")
 
 
 def updating_alert_changes(enriched: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ DERIVED = {
     "account_window_spend": ("enriched", "queue_enrichment"),
     "window_spend_as_written": ("enriched", "queue_enrichment"),
     "tumble_assign": ("enriched", "queue_enrichment"),
+    "alert_changes_updating": ("enriched", "queue_enrichment"),
     "customer_validity_ranges": ("versions", "customer_versions"),
     "customer_full_names": ("current", "current_customers"),
 }
@@ -28,7 +29,8 @@ DERIVED = {
 PLAIN = ("current_customers", "customers_as_of", "customer_versions", "customer_table_load",
          "cdc_snapshot_diff", "customer_change_compaction", "holder_table_merge", "redelivery_duplicates",
          "cdc_table_filter", "cdc_topic_route", "cdc_lob_split", "numeric_best_fit", "mask_dob",
-         "threshold_bump", "customers_by_first_name", "cdc_change_feed", "cdc_snapshot", "queue_ingest")
+         "threshold_bump", "customers_by_first_name", "cdc_change_feed", "cdc_snapshot", "queue_ingest",
+         "unmatched_transactions", "late_rows_by_window")
 
 
 def _body(name: str) -> str:

@@ -2,7 +2,7 @@
 WITH q AS (SELECT DISTINCT * FROM queue_msgs),
 obj AS (SELECT * FROM q WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
 typed AS (
-  SELECT delivery_tag, received_at, body,
+  SELECT delivery_tag, received_at, body, queue_name, redelivered,
          json_type(body, '$.userid') AS u_type, json_type(body, '$.amount') AS a_type,
          json_type(body, '$.transaction_timestamp') AS t_type,
          json_extract_string(body, '$.transaction_timestamp') AS transaction_timestamp,
@@ -10,7 +10,7 @@ typed AS (
          json_extract(body, '$.userid') AS uj, json_extract(body, '$.amount') AS aj
   FROM obj),
 txn AS (
-  SELECT delivery_tag, received_at, body, transaction_timestamp, credit_card_number,
+  SELECT delivery_tag, received_at, body, queue_name, redelivered, transaction_timestamp, credit_card_number,
          CAST(uj AS DOUBLE) AS userid,
          CASE WHEN a_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(aj AS DOUBLE) END AS amount,
          CAST(try_strptime(transaction_timestamp, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS event_ts
@@ -38,6 +38,6 @@ vers AS (
 vlast AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, vt ORDER BY seq DESC) AS r FROM vers) WHERE r = 1)
 SELECT k.userid, k.credit_card_number, k.amount, k.transaction_timestamp,
        v.first_name || ' ' || v.last_name AS full_name, v.avg_credit_spend, v.email,
-       k.customer_id, k.event_ts, k.delivery_tag, k.received_at, k.body
+       k.customer_id, k.event_ts, k.delivery_tag, k.received_at, k.body, k.queue_name, k.redelivered
 FROM keyed k ASOF JOIN vlast v ON k.customer_id = v.id AND k.event_ts >= v.vt
 WHERE NOT v.deleted
