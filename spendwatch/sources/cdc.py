@@ -8,6 +8,7 @@ the log may be delivered again: rows with equal ``seq`` are one event.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,28 @@ def distinct_events(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["seq"])
 
 
+def _literal_parts(pattern: str) -> list[str] | None:
+    """The three names when ``pattern`` is a plain ``A[.]B[.]C`` (letters,
+    digits and underscores only), else None."""
+    parts = pattern.split("[.]")
+    if len(parts) == 3 and all(re.fullmatch(r"[A-Za-z0-9_]+", p) for p in parts):
+        return parts
+    return None
+
+
 def table_filter(changes: DataFrame, pattern: str) -> DataFrame:
     """Keep events whose ``db.schema.table`` matches ``pattern`` over the whole
-    name (case-sensitive); rows are returned as they are."""
-    return changes.where(full_match(qualified_name(), pattern))
+    name (case-sensitive); rows are returned as they are.
+
+    A pattern that names one table literally also becomes equality predicates
+    on the three name columns, which the Parquet scan can push down.
+    """
+    cond = full_match(qualified_name(), pattern)
+    parts = _literal_parts(pattern)
+    if parts:
+        db, schema, table = parts
+        cond = (F.col("db_name") == db) & (F.col("schema_name") == schema) & (F.col("table_name") == table) & cond
+    return changes.where(cond)
 
 
 def holder_events(changes: DataFrame, pattern: str = HOLDER_TABLE_PATTERN) -> DataFrame:
