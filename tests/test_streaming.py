@@ -129,3 +129,14 @@ def test_every_version_stream_matches_batch(spark, sf0001):
     got = streams.enriched_transactions_f_stream(spark, sf0001)
     expected = fraud.enriched_transactions_f(spark, sf0001)
     assert_same(rows_of(got.select(expected.columns)), rows_of(expected))
+
+
+def test_newest_version_stream_after_changes_equals_batch(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="newest-")
+    changelog.newest_rows_stream(stream_table(spark, sf0001, "holder_changes"), f"{work}/table",
+                                 f"{work}/ckpt-table").awaitTermination()
+    changelog.join_newest_per_batch(stream_table(spark, sf0001, "txn_topic"), f"{work}/table", f"{work}/out",
+                                    f"{work}/ckpt-join").awaitTermination()
+    got = spark.read.parquet(f"{work}/out").drop("batch")
+    expected = fraud.join_newest_version(spark, sf0001)
+    assert_same(rows_of(got.select(expected.columns)), rows_of(expected))
