@@ -19,9 +19,14 @@ _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
+# A JSON object's text starts with "{" and ends with "}", blanks aside; the
+# parser alone would accept an object followed by more text.
+_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*\z"
+
+
 def parse_object(text: Column) -> Column:
     """The JSON object in ``text`` as ``map<string, variant>``; null when not an object."""
-    return F.from_json(text, OBJECT_SCHEMA)
+    return F.when(text.rlike(_OBJECT_TEXT), F.from_json(text, OBJECT_SCHEMA))
 
 
 def field(obj: Column, name: str, ignore_case: bool = False) -> Column:

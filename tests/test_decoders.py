@@ -126,3 +126,12 @@ def test_topic_scan_positions(spark, sf001):
 
 def test_data_folder_is_configured():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_object_followed_by_text_is_not_json(spark):
+    bodies = ['{"userid": 1} ping', '  {"userid": 1}  ']
+    msgs = spark.createDataFrame([(i, "q", dt.datetime(2026, 3, 1), False, b) for i, b in enumerate(bodies)],
+                                 "delivery_tag long, queue_name string, received_at timestamp, "
+                                 "redelivered boolean, body string")
+    rows = {r.delivery_tag: r.reason for r in queue.queue_json_decode(msgs).collect()}
+    assert rows == {0: "not_json", 1: None}
