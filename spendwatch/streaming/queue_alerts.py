@@ -123,6 +123,17 @@ class QueueAlertJob:
         return stored.where(F.col(BATCH_COLUMN) == F.lit(int(prev_batch))).drop(BATCH_COLUMN)
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        """Handle one micro-batch, with shuffles sized to the cluster's task
+        slots (one wave of tasks) rather than the session default."""
+        conf = self.spark.conf
+        before = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
+        try:
+            self._process(batch, batch_id, final)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", before)
+
+    def _process(self, batch: DataFrame, batch_id: int, final: bool) -> None:
         spark = self.spark
         prev = self._previous(batch_id)
         batch = batch.persist()
