@@ -74,8 +74,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     a, b = links.columns
-    current = (links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))
-               .where("a is not null and b is not null and a <> b").mapInArrow(_contract, LINKS))
+    current = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))
+    current = stored_table(current.where("a is not null and b is not null and a <> b").mapInArrow(_contract, LINKS), "links")
     last = None
     while True:
         current = stored_table(_small_star(_large_star(current)), "components")

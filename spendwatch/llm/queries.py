@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.llm import chunked_bpe, lines, mixing, simhash
+from spendwatch.llm import chunked_bpe, licences, lines, mixing, repeats, simhash, syncmers, token_files, vector_graph
 from spendwatch.llm import toxicity as tox
+from spendwatch.session import new_work_dir
 from spendwatch.sources.tables import read_table
 
 #: Documents whose id hashes to 0 of this many are held out from training.
@@ -37,6 +38,14 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> tox.ToxicityModel:
     return tox.train(docs, labels.where(~held_out()))
 
 
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the corpus's token files, and a checksum of its ids as read back from them."""
+    path = new_work_dir(spark, "token-files")
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, with the sentences at fault."""
     docs = _documents(spark, data_dir, "doc_id", "text")
@@ -73,3 +82,25 @@ def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     back = ids.select("doc_id", "ids", chunked_bpe.decoded(F.col("ids"), path).alias("text"))
     return back.select("doc_id", chunked_bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited version and to the next document."""
+    return syncmers.compare_with_edits(_documents(spark, data_dir, "doc_id", "text"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors."""
+    return vector_graph.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document, with the sentences that show them."""
+    found = _documents(spark, data_dir, "doc_id", "text").select("doc_id", licences.licences(F.col("text")).alias("found"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("found.licence")).alias("licences"), "found")
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    cut = repeats.without_repeats(_documents(spark, data_dir, "doc_id", "text"))
+    return cut.select("doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256"))
