@@ -31,25 +31,31 @@ BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, doc_tokens arr
 
 
 def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Ids of each whole text followed by ``end_id``, as little-endian unsigned 32-bit integers; null counts as empty."""
+    """Ids of each whole text followed by ``end_id``, packed; null counts as empty."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, end = word_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder = word_encoder(tokenizer_path)
+        end = encoder.pack([end_id])
         for batch in batches:
             yield pa.array([encoder.encode(t.as_py() or "") + end for t in batch], pa.binary())
 
     return arrow_udf(run, "binary")(text)
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
-        more = np.bincount(ids, minlength=len(total))
-        more[:len(total)] += total
-        total = more
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], names=["id", "n"])
+def _counts(packing: str):
+    """Function from batches of packed ids to the count of each id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), packing)
+            more = np.bincount(ids, minlength=len(total))
+            more[:len(total)] += total
+            total = more
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], names=["id", "n"])
+
+    return run
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -140,8 +146,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     Rows without an id come first; rows that share an id are kept, in order of
     their ids' hash. An empty table gives empty files.
     """
+    packing = f"<u{word_encoder(tokenizer_path).width}"
+    width = int(packing[2:])
     ids = stored_table(docs.select(F.col(doc_id).cast("long").alias("doc_id"), token_ids(F.col(text), tokenizer_path, end_id).alias("ids")), "token-ids")
-    counted = ids.select("ids").mapInArrow(_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counted = ids.select("ids").mapInArrow(_counts(packing), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(int(max(counted["id"].to_pylist(), default=0)) + 1, np.int64)
     counts[counted["id"].to_numpy()] = counted["n"].to_numpy()
     lengths = code_lengths(counts)
@@ -154,10 +162,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         size = 0
 
         def flush() -> pa.RecordBatch:
-            all_ids = np.frombuffer(b"".join(x for _, x in held), "<u4")
+            all_ids = np.frombuffer(b"".join(x for _, x in held), packing)
             payload, offsets = pack(all_ids, codes, lengths)
             row = {"shard": shard, "block": block, "n_ids": len(all_ids), "doc_ids": [d for d, _ in held],
-                   "doc_tokens": [len(x) // 4 for _, x in held], "payload": payload, "offsets": offsets}
+                   "doc_tokens": [len(x) // width for _, x in held], "payload": payload, "offsets": offsets}
             return pa.RecordBatch.from_pylist([row], pa.schema([
                 ("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                 ("doc_tokens", pa.list_(pa.int64())), ("payload", pa.binary()), ("offsets", pa.binary())]))
@@ -165,7 +173,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in batches:
             for doc, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 held.append((doc, own))
-                size += len(own) // 4
+                size += len(own) // width
                 if size >= BLOCK_IDS:
                     yield flush()
                     held, size, block = [], 0, block + 1

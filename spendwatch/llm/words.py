@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import cache
-from itertools import chain
-
-import numpy as np
 
 #: White space as tokenizers' split patterns see it, as the inside of a character class.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACED = re.compile(f"[{SPACE}] ")
 LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
-PLAIN = re.compile(f" ?([{LATIN}]+)([.,;:!?]*)")
+PLAIN = re.compile(f"([{LATIN}]+)([.,;:!?]*)")
 
 
 def load_tokenizer(path: str):
@@ -36,78 +35,70 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
 
-class _Over(dict):
-    """Words of one text, looked up in the remembered ones when absent."""
-
-    def __init__(self, known: dict[str, bytes]):
-        self.known = known
-
-    def __contains__(self, word: object) -> bool:
-        return word in self.known
-
-    def __missing__(self, word: str) -> bytes:
-        return self.known[word]
-
-
-class WordEncoder:
-    """Encodes texts as the tokenizer does, looking known words up.
+class WordEncoder(dict):
+    """Encodes texts as the tokenizer does, looking known words up; maps a word to its packed ids.
 
     A text is cut where white space begins after another character. Tokenizers
     that split texts into words before merging never merge across such a place,
     so the words' ids in a row are the text's. The first ``words`` distinct words
     are remembered, also from one task to the next of a worker.
 
-    With a tokenizer that lower-cases and ends a word where its letters end
-    (``folding``, found by trial), words of Latin letters go straight to the
-    merging step, which is three times as fast as the whole tokenizer.
+    With a tokenizer that drops white space, lower-cases and ends a word where its
+    letters end (``folding``, found by trial), texts are cut at every space, and
+    words of Latin letters go straight to the merging step, which is three times
+    as fast as the whole tokenizer.
+
+    Ids are packed as little-endian unsigned integers of ``width`` bytes: two where
+    the vocabulary allows, else four.
     """
 
-    def __init__(self, path: str, words: int = 800_000):
+    def __init__(self, path: str, words: int = 400_000):
+        super().__init__()
         self.tokenizer = load_tokenizer(path)
+        self.merge = self.tokenizer.model.tokenize
         self.words = words
-        self.known: dict[str, bytes] = {}
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.code = "HI"[self.width // 4]
         self.characters = byte_characters()
-        self.folding = True
-        trial = ["Ab", " aB", "Été", " Straße", "nÃo"]
-        self.folding = [self._letters(w.strip().lower()) for w in trial] == [self._whole([w])[0] for w in trial]
+        trial = ["Ab", " aB", "Été", " Straße", "nÃo", "a "]
+        self.folding = [self._letters(w.strip().lower()) for w in trial] == [self._whole(w) for w in trial]
 
     def _letters(self, word: str) -> bytes:
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.characters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        return self.pack([t.id for t in self.merge(word)])
 
-    def _whole(self, words: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        packed, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-        return [packed[at:(at := at + 4 * len(own))] for own in ids]
+    def _whole(self, text: str) -> bytes:
+        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _learn(self, words: list[str], known: dict[str, bytes]) -> None:
-        rest = words
-        if self.folding:
-            rest = []
-            for word in words:
-                if m := PLAIN.fullmatch(word):
-                    marks = m[2]
-                    if marks and marks not in known:
-                        known[marks] = self._whole([marks])[0]
-                    known[word] = self._letters(m[1].lower()) + (known[marks] if marks else b"")
-                else:
-                    rest.append(word)
-        known.update(zip(rest, self._whole(rest)))
+    def pack(self, ids: list[int]) -> bytes:
+        packed = array(self.code, ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if self.folding and (plain := PLAIN.fullmatch(word)):
+            core, marks = plain.groups()
+            core = core.lower()
+            ids = self[core] if core != word else self._letters(word)
+            ids += self[marks] if marks else b""
+        else:
+            ids = self._whole(word)
+        if len(self) < self.words:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        if SPACED.search(text):
+        """Packed ids of a text."""
+        if self.folding:
+            parts = text.replace("\n", " ").split(" ")
+        elif SPACED.search(text):
             parts = WORDS.findall(text)
         else:
             head, *rest = text.split(" ")
             parts = [head, *map(" ".__add__, rest)]
-        known = self.known
-        if new := {p for p in parts if p not in known}:
-            if len(known) >= self.words:
-                known = _Over(known)
-            self._learn(list(new), known)
-        return b"".join(map(known.__getitem__, parts))
+        return b"".join(map(self.__getitem__, parts))
 
 
 @cache

@@ -25,7 +25,7 @@ def odd_texts():
 def test_ids_equal_the_tokenizers(path, encoder):
     expected, own = words.load_tokenizer(path), encoder(path)
     for text in odd_texts():
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == expected.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), f"<u{getattr(own, 'width', 4)}").tolist() == expected.encode(text, add_special_tokens=False).ids
 
 
 def test_a_full_word_memory_changes_nothing():
