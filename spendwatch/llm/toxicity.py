@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -28,6 +29,7 @@ WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6)
 BUCKETS = 1 << 18
 CACHED_WORDS = 200_000
+FEATURES = pa.list_(pa.list_(pa.int32()))
 REPORT = "struct<score double, sentences array<struct<position int, score double, text string>>>"
 
 
@@ -64,11 +66,11 @@ class ToxicityModel:
         return score
 
 
-def fit(documents: list[list[list[int]]], toxic: list[int], rounds: int = 80, rate: float = 0.15, decay: float = 1e-4,
+def fit(documents: pa.ListArray, toxic: list[int], rounds: int = 80, rate: float = 0.15, decay: float = 1e-4,
         min_documents: int = 10) -> ToxicityModel:
     """Fit the sentence weights to document labels by gradient steps on the noisy-or likelihood.
 
-    ``documents`` holds, for each document, its sentences' features. Features
+    ``documents`` holds, for each document, the list of its sentences' features. Features
     found in fewer than ``min_documents`` documents get no weight. Classes
     weigh the same. Without documents of both classes every score is the
     share of toxic ones.
@@ -77,9 +79,10 @@ def fit(documents: list[list[list[int]]], toxic: list[int], rounds: int = 80, ra
     share = float(y.mean()) if len(y) else 0.0
     if not 0 < share < 1:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -8.0 if share < 0.5 else 8.0)
-    sentence_doc = np.repeat(np.arange(len(y)), [len(d) for d in documents])
-    lengths = np.array([len(s) for d in documents for s in d], dtype=np.int64)
-    features = np.fromiter((f for d in documents for s in d for f in s), np.int32, int(lengths.sum()))
+    sentences = documents.flatten()
+    lengths = pc.list_value_length(sentences).to_numpy(zero_copy_only=False)
+    features = sentences.flatten().to_numpy()
+    sentence_doc = np.repeat(np.arange(len(y), dtype=np.int32), pc.list_value_length(documents).to_numpy(zero_copy_only=False))
     owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     seen = np.unique(sentence_doc[owner].astype(np.int64) * BUCKETS + features) % BUCKETS
     usable = (np.bincount(seen, minlength=BUCKETS) >= min_documents)[features]
@@ -104,7 +107,7 @@ def fit(documents: list[list[list[int]]], toxic: list[int], rounds: int = 80, ra
 def _feature_column(text: Column) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([sentence_features(t or "") for t in batch.to_pylist()], pa.list_(pa.list_(pa.int32())))
+            yield pa.array([sentence_features(t or "") for t in batch.to_pylist()], FEATURES)
 
     return arrow_udf(run, "array<array<int>>")(text)
 
@@ -123,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     texts = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(chosen, "_id")
              .groupBy("_id", "_toxic").agg(F.min("_text").alias("_text")))
     rows = texts.select("_id", "_toxic", _feature_column(F.col("_text")).alias("_features")).toArrow().sort_by("_id")
-    return fit(rows["_features"].to_pylist(), rows["_toxic"].to_pylist())
+    return fit(pa.concat_arrays(rows["_features"].chunks or [pa.array([], FEATURES)]), rows["_toxic"].to_pylist())
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
