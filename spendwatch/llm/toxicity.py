@@ -79,14 +79,17 @@ def fit(documents: pa.ListArray, toxic: list[int], rounds: int = 80, rate: float
     share = float(y.mean()) if len(y) else 0.0
     if not 0 < share < 1:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -8.0 if share < 0.5 else 8.0)
+    seen = np.zeros(BUCKETS, np.int64)
+    for i in range(len(documents)):
+        seen[np.unique(documents[i:i + 1].flatten().flatten().to_numpy())] += 1
     sentences = documents.flatten()
+    sentence_doc = np.repeat(np.arange(len(y), dtype=np.int32), pc.list_value_length(documents).to_numpy(zero_copy_only=False))
     lengths = pc.list_value_length(sentences).to_numpy(zero_copy_only=False)
     features = sentences.flatten().to_numpy()
-    sentence_doc = np.repeat(np.arange(len(y), dtype=np.int32), pc.list_value_length(documents).to_numpy(zero_copy_only=False))
-    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    seen = np.unique(sentence_doc[owner].astype(np.int64) * BUCKETS + features) % BUCKETS
-    usable = (np.bincount(seen, minlength=BUCKETS) >= min_documents)[features]
-    features, owner = features[usable], owner[usable]
+    usable = (seen >= min_documents)[features]
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[usable]
+    features = features[usable]
+    del documents, sentences, usable
     weight = np.where(y > 0, 0.5 / share, 0.5 / (1 - share))
     w, bias = np.zeros(BUCKETS), -4.0
     moment, spread = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
@@ -125,8 +128,13 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     chosen = F.broadcast(pick[0].unionAll(pick[1]))
     texts = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(chosen, "_id")
              .groupBy("_id", "_toxic").agg(F.min("_text").alias("_text")))
-    rows = texts.select("_id", "_toxic", _feature_column(F.col("_text")).alias("_features")).toArrow().sort_by("_id")
-    return fit(pa.concat_arrays(rows["_features"].chunks or [pa.array([], FEATURES)]), rows["_toxic"].to_pylist())
+    rows = texts.orderBy("_id").select("_toxic", _feature_column(F.col("_text")).alias("_features")).toArrow()
+    toxic_ones, parts = rows["_toxic"].to_pylist(), rows["_features"].chunks or [pa.array([], FEATURES)]
+    del rows
+    model = fit(pa.concat_arrays(parts), toxic_ones)
+    del parts
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
