@@ -152,21 +152,6 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def spread_for_decoding(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has
-    task slots (a single large file or row group) before CPU-heavy decoding.
-
-    Inputs already split finer than that are returned unchanged, so at scale
-    this adds no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def conform_to(df: DataFrame, ddl: str) -> DataFrame:
     """Fit a result to a declared table by position: the i-th column takes the
     i-th declared name and type (as ``INSERT INTO t SELECT ...`` does)."""

@@ -19,14 +19,22 @@ _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
-# A JSON object's text starts with "{" and ends with "}", blanks aside; the
-# parser alone would accept an object followed by more text.
+# A JSON object's text starts with "{" and ends with "}", blanks aside.
 _OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*\z"
+# Quotes other than double ones and NaN or Infinity are not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column) -> Column:
-    """The JSON object in ``text`` as ``map<string, variant>``; null when not an object."""
-    return F.when(text.rlike(_OBJECT_TEXT), F.from_json(text, OBJECT_SCHEMA))
+    """The JSON object in ``text`` as ``map<string, variant>``; null when not exactly one object.
+
+    The parser stops after the first value. The text is therefore parsed as the
+    first element of an array that an empty object closes: text with a second
+    value in it gives another number of elements, or none.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{OBJECT_SCHEMA}>", _STRICT)
+    single = F.filter(F.array(listed), lambda values: F.size(values) == 2)
+    return F.when(text.rlike(_OBJECT_TEXT), F.get(F.get(single, F.lit(0)), F.lit(0)))
 
 
 def field(obj: Column, name: str, ignore_case: bool = False) -> Column:
@@ -45,23 +53,6 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_json_null(value: Column) -> Column:
-    return json_type(value) == F.lit("VOID")
-
-
-def is_string(value: Column) -> Column:
-    return json_type(value) == F.lit("STRING")
-
-
-def is_number(value: Column) -> Column:
-    return json_type(value).rlike(_NUMBER_TYPE)
-
-
-def is_integer(value: Column) -> Column:
-    """A whole JSON number (``12`` or ``12.0``)."""
-    return json_type(value).rlike(_INTEGER_TYPE)
-
-
 def as_type(value: Column, sql_type: str) -> Column:
     return F.try_variant_get(value, "$", sql_type)
 
@@ -77,7 +68,6 @@ def with_fields(df: DataFrame, obj: str, names: list[str], ignore_case: bool = F
     return df.withColumns({f"__t_{n}": json_type(F.col(f"__v_{n}")) for n in names})
 
 
-
 def type_is(type_name: Column, kind: str) -> Column:
     """Whether a JSON type name is of ``kind``: integer, number, string or null."""
     if kind == "integer":

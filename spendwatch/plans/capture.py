@@ -17,7 +17,7 @@ SNAPSHOT_AT = "2026-02-28 22:00:00"
 AS_OF = "2026-03-15 12:00:00"
 
 # First name whose threshold the update job raises (the parameter's default).
-BUMP_FIRST_NAME = "Rica"
+BUMP_FIRST_NAME = "Drogri"
 
 # Schema ids used when publishing framed records.
 HOLDER_SCHEMA_ID = 300001

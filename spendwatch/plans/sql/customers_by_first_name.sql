@@ -1,2 +1,2 @@
--- Holder rows whose first name is exactly 'Rica'.
-SELECT * FROM holders_t0 WHERE first_name = 'Rica'
+-- Holder rows whose first name is exactly 'Drogri'.
+SELECT * FROM holders_t0 WHERE first_name = 'Drogri'

@@ -89,13 +89,6 @@ def queue_json_decode(msgs: DataFrame) -> DataFrame:
                           *[name for name, _, _ in QUEUE_FIELDS])
 
 
-def queue_rejects(msgs: DataFrame) -> DataFrame:
-    """Deliveries whose body failed decoding, with the raw body and the reason."""
-    decoded = decode_messages(distinct_deliveries(msgs))
-    return decoded.where(~F.col("valid")).select("delivery_tag", "queue_name", "received_at", "redelivered",
-                                                  "body", "reason")
-
-
 def parse_queue_timestamps(msgs: DataFrame) -> DataFrame:
     """Valid deliveries with their event time parsed from the declared pattern."""
     decoded = decode_messages(distinct_deliveries(msgs)).where("valid")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.functions import json as J
-from spendwatch.functions.columns import cast_timestamp_seconds, computed_once, spread_for_decoding
+from spendwatch.functions.columns import cast_timestamp_seconds, computed_once
 
 # Registered transaction schemas: field -> JSON type. 210002 adds ip_address.
 TRANSACTION_SCHEMAS: dict[int, dict[str, str]] = {
@@ -71,9 +71,9 @@ def decode_framed(records: DataFrame, schemas: Mapping[int, Mapping[str, str]] =
     the record's schema with another type, JSON null included).
     """
     parts = _frame_parts(F.col("value"))
-    known = F.col("schema_id").isin([int(s) for s in schemas])
-    df = spread_for_decoding(records).withColumns({"__framed": F.coalesce(parts["framed"], F.lit(False)),
-                              "schema_id": parts["schema_id"].cast("int"), "__text": parts["text"]})
+    known = F.coalesce(F.col("schema_id").isin([int(s) for s in schemas]), F.lit(False))
+    df = records.withColumns({"__framed": F.coalesce(parts["framed"], F.lit(False)),
+                              "schema_id": parts["schema_id"].try_cast("int"), "__text": parts["text"]})
     df = df.withColumn("__obj", F.when(F.col("__framed") & known, J.parse_object(F.col("__text"))))
     stage = (F.when(F.col("value").isNull(), F.lit("null_value"))
              .when(~F.col("__framed"), F.lit("unframed"))
@@ -118,7 +118,7 @@ def transaction_contract_check(records: DataFrame) -> DataFrame:
     v = F.col("value")
     zero_first = F.substring(v, 1, 1) == F.unhex(F.lit("00"))
     payload = F.when(zero_first, F.substring(v, 6, 1 << 30)).otherwise(v).cast("string")
-    df = spread_for_decoding(records).withColumn("__payload", payload)
+    df = records.withColumn("__payload", payload)
     df = df.withColumn("__obj", J.parse_object(F.when(F.is_valid_utf8(F.col("__payload")), F.col("__payload"))))
     df = J.with_fields(df, "__obj", CONTRACT_ORDER)
     contract = TRANSACTION_SCHEMAS[210002]

@@ -7,9 +7,8 @@ the state of the last completed batch before it, so a replayed micro-batch
 recomputes exactly what it wrote before.
 
 1. change events of the customer table join the kept log ``log/`` (events
-   already there are not added again); events older than the retention
-   horizon behind the largest event time are folded, per customer, into one
-   row holding the state after them, so the kept versions stay bounded;
+   already there are not added again); the log is kept whole, because a
+   transaction may arrive any time after it happened;
 2. new queued transactions are validated; each is late when its window end
    plus the lateness bound is at or before the largest event time among valid
    transactions that arrived before it (exact per row, carried across batches
@@ -31,14 +30,12 @@ collection does not depend on how the input was cut into micro-batches.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.functions.columns import exceeds_threshold, format_window_start
-from spendwatch.operators.changes import STATE_COLUMNS, customer_versions
 from spendwatch.operators.windows import GRACE_SECONDS, late_flag, tumble, watermark_before
 from spendwatch.plans import fraud
 from spendwatch.sinks import documents
@@ -90,9 +87,8 @@ class QueueAlertJob:
     """State and per-batch logic of the queued-transaction alert job."""
 
     def __init__(self, spark: SparkSession, work_dir: str, by_account: bool = False,
-                 grace_seconds: int = GRACE_SECONDS, retention: dt.timedelta = dt.timedelta(days=7)):
+                 grace_seconds: int = GRACE_SECONDS):
         self.spark = spark
-        self.retention = retention
         self.dir = work_dir.rstrip("/")
         self.by_account = by_account
         self.grace = grace_seconds
@@ -122,6 +118,13 @@ class QueueAlertJob:
         stored = documents.read_or_empty(self.spark, self._path(name), schema + ", batch long")
         return stored.where(F.col(BATCH_COLUMN) == F.lit(int(prev_batch))).drop(BATCH_COLUMN)
 
+    def _log(self, prev_batch) -> DataFrame:
+        """Change events of all completed batches; each batch stores only the events it added."""
+        if prev_batch is None:
+            return self.spark.createDataFrame([], HOLDER_CHANGES_SCHEMA)
+        stored = documents.read_or_empty(self.spark, self._path("log"), HOLDER_CHANGES_SCHEMA + ", batch long")
+        return stored.where(F.col(BATCH_COLUMN) <= F.lit(int(prev_batch))).drop(BATCH_COLUMN)
+
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         """Handle one micro-batch, with shuffles sized to the cluster's task
         slots (one wave of tasks) rather than the session default."""
@@ -140,7 +143,7 @@ class QueueAlertJob:
 
         changes = cdc.table_filter(batch.where(F.col("c").isNotNull()).select("c.*"), cdc.HOLDER_TABLE_PATTERN)
         max_change = _later(prev["max_change"], changes.agg(F.max("change_ts")).first()[0])
-        kept_log = self._state("log", prev[BATCH_COLUMN], HOLDER_CHANGES_SCHEMA)
+        kept_log = self._log(prev[BATCH_COLUMN])
         arrived = cdc.distinct_events(changes).join(kept_log.select("seq"), on="seq", how="left_anti")
         log = kept_log.unionByName(arrived)
 
@@ -155,14 +158,8 @@ class QueueAlertJob:
 
         pending = self._state("pending", prev[BATCH_COLUMN], PENDING_SCHEMA).unionByName(
             marked.select(*PENDING_COLUMNS)).persist()
-        # versions are folded only behind both the retention horizon and the
-        # oldest transaction still to be enriched
-        oldest = pending.agg(F.min("event_ts")).first()[0]
-        if max_event is not None:
-            cutoff = max_event - self.retention
-            log = compact_log(log, cutoff if oldest is None else min(cutoff, oldest))
         log = log.persist()
-        documents.write_batch(log, self._path("log"), batch_id)
+        documents.write_batch(arrived, self._path("log"), batch_id)
 
         if final:
             ready, waiting = pending, pending.where(F.lit(False))
@@ -251,27 +248,6 @@ class QueueAlertJob:
         return documents.read_keyed(self.spark, self._path("alerts"))
 
 
-def compact_log(log: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Fold each customer's events committed before ``cutoff`` into one row: the
-    last such event with the state after it (values carried, a delete as a
-    delete). Later events are kept as they are, so every lookup at or after
-    the cutoff sees the same state as with the whole log."""
-    c = F.lit(cutoff).cast("timestamp")
-    recent = log.where(F.col("change_ts") >= c)
-    old = log.where(F.col("change_ts") < c)
-    last = customer_versions(old).groupBy("customer_id").agg(
-        F.max_by(F.struct("seq", "op", "change_ts", *STATE_COLUMNS), F.col("seq")).alias("v"))
-    base = last.select(
-        F.col("v.seq").alias("seq"), F.col("v.op").alias("op"), F.col("v.change_ts").alias("change_ts"),
-        F.lit("FINDB").alias("db_name"), F.lit("CORE").alias("schema_name"), F.lit("HOLDERS").alias("table_name"),
-        F.col("customer_id").alias("id"), F.col("v.first_name").alias("first_name"),
-        F.col("v.last_name").alias("last_name"), F.lit(None).cast("string").alias("dob"),
-        F.col("v.email").alias("email"), F.col("v.avg_credit_spend").alias("avg_credit_spend"),
-        F.lit(None).cast("decimal(2,0)").alias("tier"), F.lit(None).cast("decimal(12,2)").alias("credit_limit"),
-        F.lit(None).cast("string").alias("notes"))
-    return recent.unionByName(base)
-
-
 def _later(a, b):
     if a is None:
         return b

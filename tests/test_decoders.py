@@ -135,3 +135,31 @@ def test_object_followed_by_text_is_not_json(spark):
                                  "redelivered boolean, body string")
     rows = {r.delivery_tag: r.reason for r in queue.queue_json_decode(msgs).collect()}
     assert rows == {0: "not_json", 1: None}
+
+
+# Payloads made up for the test: none of them is one JSON object.
+NOT_ONE_OBJECT = ["{'userid': 1}", '{"userid": 1} {"userid": 2}', '{"userid": 1}, {"userid": 2}', '{"amount": NaN}',
+                  '{"amount": Infinity}', '{"userid": 1}]', '[{"userid": 1}]', "{}}"]
+
+
+@pytest.mark.parametrize("body", NOT_ONE_OBJECT)
+def test_lenient_forms_are_not_json(spark, body):
+    msgs = spark.createDataFrame([(1, "q", dt.datetime(2026, 3, 1), False, body)],
+                                 "delivery_tag long, queue_name string, received_at timestamp, redelivered boolean, body string")
+    decoded = queue.queue_json_decode(msgs).first()
+    assert (decoded.valid, decoded.reason) == (False, "not_json")
+    assert topic.transaction_topic_intake(records(spark, [framed(210001, body)])).first().reason == "not_json"
+
+
+def test_a_schema_id_beyond_the_signed_range_is_unknown(spark):
+    row = topic.transaction_topic_intake(records(spark, [framed(4_000_000_000, '{"user_id": 1}')])).first()
+    assert (row.valid, row.reason) == (False, "unknown_schema")
+    assert not topic.framed_json_decode(records(spark, [framed(4_000_000_000, '{"user_id": 1}')])).first().ok
+
+
+def test_repeated_members_keep_one_value(spark):
+    """A repeated member of the object itself does not make the payload unreadable."""
+    from spendwatch.functions import json as J
+
+    df = spark.createDataFrame([('{"a": 1, "a": 2}',)], "t string")
+    assert df.select(J.parse_object(df.t).isNotNull()).first()[0]

@@ -88,22 +88,14 @@ def test_queue_alert_stream_matches_batch(spark, sf0001):
     assert_same(rows_of(job.alerts().select(cols)), rows_of(expected))
 
 
-def test_compacted_log_answers_like_the_whole_log(spark, sf001):
-    import datetime as dt
-
-    from spendwatch.streaming.queue_alerts import compact_log
-
-    log = holder_events(read_table(spark, sf001, "holder_changes"))
-    cutoff = dt.datetime(2026, 3, 15)
-    compacted = compact_log(log, cutoff)
-    assert compacted.count() < log.count()
-    ids = [r.id for r in log.select("id").distinct().collect()]
-    times = [cutoff + dt.timedelta(hours=h) for h in (0, 7, 50, 200)]
-    txns = spark.createDataFrame([(i * 10 + k, float(c), t) for i, c in enumerate(ids) for k, t in enumerate(times)],
-                                 "delivery_tag long, userid double, event_ts timestamp")
-    full = fraud.enrich_at_time(txns, log).select("delivery_tag", "version")
-    small = fraud.enrich_at_time(txns, compacted).select("delivery_tag", "version")
-    assert_same(rows_of(small), rows_of(full))
+def test_transactions_landing_weeks_late_are_enriched_like_in_batch(spark, sf0001):
+    """The newest landings are read first, so most deliveries come days or weeks behind the newest one."""
+    data = tempfile.mkdtemp(prefix="late-data-")
+    _split(spark, sf0001, data, "queue_msgs", F.desc("received_at"), 3)
+    _split(spark, sf0001, data, "holder_changes", "seq", 1)
+    job = streams.run_queue_alert_job(spark, data, by_account=False, max_files=1)
+    expected = fraud.enriched_transactions_k(spark, sf0001)
+    assert_same(rows_of(job.enriched().select(expected.columns)), rows_of(expected))
 
 
 def test_queue_ingest_restart_writes_each_record_once(spark, sf0001):
