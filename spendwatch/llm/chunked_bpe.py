@@ -9,9 +9,9 @@ what the chunks gave, the two chunks are encoded as one, until all joins agree.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from spendwatch.llm.words import byte_characters, load_tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROLLING = 16
 CHUNK_WORDS = 64
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 16 << 20
 
 
 def cut_points(data: np.ndarray) -> np.ndarray:
@@ -49,13 +49,13 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         self.encoding = byte_encoding(path)
-        self.chunks: dict[bytes, list[int]] = {}
+        self.chunks: dict[bytes, array] = {}
         self.held = 0
 
-    def _encode(self, text: bytes) -> list[int]:
-        return self.encoding.encode(text.decode(), allowed_special="all")
+    def _encode(self, text: bytes) -> array:
+        return array("I", self.encoding.encode(text.decode(), allowed_special="all"))
 
-    def _chunk(self, chunk: bytes) -> list[int]:
+    def _chunk(self, chunk: bytes) -> array:
         if (ids := self.chunks.get(chunk)) is None:
             ids = self._encode(chunk)
             self.held += 4 * len(chunk)
@@ -65,7 +65,7 @@ class ChunkEncoder:
             self.chunks[chunk] = ids
         return ids
 
-    def _agree(self, left: bytes, left_ids: list[int], right: bytes, right_ids: list[int]) -> bool:
+    def _agree(self, left: bytes, left_ids: array, right: bytes, right_ids: array) -> bool:
         """Whether the words on both sides of a join, encoded together, give the ids with which the
         left chunk ends and the right one begins."""
         end = right.find(b" ", 1)
@@ -80,14 +80,15 @@ class ChunkEncoder:
         """Ids as little-endian unsigned 32-bit integers."""
         data = text.encode()
         ends = [0, *cut_points(np.frombuffer(data, np.uint8)).tolist(), len(data)]
-        done: list[tuple[bytes, list[int]]] = []
+        done: list[tuple[bytes, array]] = []
         for a, b in zip(ends, ends[1:]):
             part, ids = data[a:b], self._chunk(data[a:b])
             while done and not self._agree(*done[-1], part, ids):
                 part = done.pop()[0] + part
                 ids = self._encode(part)
             done.append((part, ids))
-        return np.fromiter(chain.from_iterable(ids for _, ids in done), "<u4").tobytes()
+        packed = b"".join([ids.tobytes() for _, ids in done])
+        return np.frombuffer(packed, "=u4").astype("<u4", copy=False).tobytes()
 
 
 @cache
