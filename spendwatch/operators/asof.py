@@ -39,7 +39,8 @@ def asof_join(events: DataFrame, versions: DataFrame, event_key: str, event_time
     ``version_time`` may be null for versions valid at any time. The result has
     every event column plus a struct column ``version`` (null when no version
     qualifies; such events are dropped unless ``keep_unmatched``). Events with a
-    null key or time never match.
+    null key or time never match. Repeated versions change nothing. The rows of
+    both sides are stored once, so pass only the columns that are needed.
     """
     ev_cols = events.columns
     ev = events.select(
@@ -51,7 +52,9 @@ def asof_join(events: DataFrame, versions: DataFrame, event_key: str, event_time
         F.lit(None).cast(versions.select(F.struct(*payload)).schema[0].dataType).alias("version"),
     )
     vt = F.coalesce(version_time, F.lit(ALWAYS).cast("timestamp"))
-    vs = versions.select(
+    if not keep_unmatched:
+        ev = ev.where(F.col("__key").isNotNull() & F.col("__t").isNotNull())
+    vs = versions.where(F.col(version_key).isNotNull()).select(
         F.col(version_key).cast("long").alias("__key"),
         vt.alias("__t"),
         F.lit(0).alias("__side"),
@@ -59,13 +62,7 @@ def asof_join(events: DataFrame, versions: DataFrame, event_key: str, event_time
         F.lit(None).cast(ev.schema["__event"].dataType).alias("__event"),
         F.struct(*payload).alias("version"),
     )
-    matched_events = ev.where(F.col("__key").isNotNull() & F.col("__t").isNotNull())
-    rows = matched_events.unionByName(vs).withColumn("__bucket", time_bucket("__t", bucket_seconds))
+    rows = ev.unionByName(vs).withColumn("__bucket", time_bucket("__t", bucket_seconds))
     scanned = carry_scan(rows, ["__key"], "__bucket", ["__t", "__side", "__ord"], ["version"], how="last")
     out = scanned.where(F.col("__side") == 1).select("__event.*", "version")
-    if keep_unmatched:
-        unmatchable = ev.where(F.col("__key").isNull() | F.col("__t").isNull()).select("__event.*", "version")
-        out = out.unionByName(unmatchable)
-    else:
-        out = out.where(F.col("version").isNotNull())
-    return out
+    return out if keep_unmatched else out.where(F.col("version").isNotNull())

@@ -32,17 +32,18 @@ def _is_delete(op: Column | str = "op") -> Column:
 
 
 def latest_by_offset(events: DataFrame, key: str = "id", columns: Sequence[str] = STATE_COLUMNS,
-                     order: str = "seq", op: str = "op") -> DataFrame:
+                     order: str = "seq", op: str = "op", ignore_nulls: bool = True) -> DataFrame:
     """Per key, the last non-null value of each column in log order, counting
     only events after the key's last delete; keys whose last event is a delete
-    are absent.
+    are absent. With ``ignore_nulls=False`` it is the newest event as a whole,
+    so a value that the source has cleared is null.
 
     One aggregation: for each column the candidates are the rows where it is
     not null and the delete rows; the highest-ordered candidate gives the value,
     and a delete candidate gives null.
     """
     d = _is_delete(op)
-    aggs = [F.max_by(F.when(~d, F.col(c)), F.when(d | F.col(c).isNotNull(), F.col(order))).alias(c)
+    aggs = [F.max_by(F.when(~d, F.col(c)), F.when(d | F.col(c).isNotNull() | F.lit(not ignore_nulls), F.col(order))).alias(c)
             for c in columns]
     aggs += [F.max(order).alias("__last"), F.max(F.when(d, F.col(order))).alias("__last_delete")]
     state = events.groupBy(key).agg(*aggs)
@@ -50,13 +51,33 @@ def latest_by_offset(events: DataFrame, key: str = "id", columns: Sequence[str]
     return state.where(alive).drop("__last", "__last_delete")
 
 
-def current_customers(events: DataFrame) -> DataFrame:
+def current_customers(events: DataFrame, ignore_nulls: bool = True) -> DataFrame:
     """The current-customer table: one row per live customer, dob masked."""
-    state = latest_by_offset(events)
+    state = latest_by_offset(events, ignore_nulls=ignore_nulls)
     return state.select(F.col("id").alias("customer_id"), "first_name", "last_name",
                         F.lit(DOB_MASK).alias("dob"), "email", "avg_credit_spend")
 
 
+def cleared_values(events: DataFrame) -> DataFrame:
+    """Values that a customer's newest event no longer has but the current-customer table still shows.
+
+    One row per customer and column, with the event that last had a value and
+    the customer's next event, which cleared it. Repeated events change nothing.
+    """
+    d = _is_delete()
+    state = events.groupBy("id").agg(
+        F.max("seq").alias("last"), F.max(F.when(d, F.col("seq"))).alias("last_delete"),
+        *[F.max(F.when(~d & F.col(c).isNotNull(), F.col("seq"))).alias(c) for c in STATE_COLUMNS])
+    kept = state.select("id", "last", "last_delete", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("kept_seq")) for c in STATE_COLUMNS])))
+    after_delete = F.col("last_delete").isNull() | ((F.col("last_delete") < F.col("kept_seq")) &
+                                                    (F.col("last_delete") < F.col("last")))
+    cleared = kept.where((F.col("kept_seq") < F.col("last")) & after_delete)
+    later = events.select("id", "seq", "change_ts").join(cleared, "id").where(F.col("seq") > F.col("kept_seq"))
+    return later.groupBy(F.col("id").alias("customer_id"), "column_name", "kept_seq").agg(
+        F.min("seq").alias("cleared_seq"), F.min_by("change_ts", "seq").alias("cleared_at"))
+
+
 def customers_as_of(events: DataFrame, at) -> DataFrame:
     """The current-customer table as it stood at ``at``: snapshot rows always
     count, other events when committed at or before ``at``."""
@@ -86,9 +107,11 @@ def validity_ranges(versions: DataFrame, bucket_width: int = SEQ_BUCKET) -> Data
     """Turn versions into non-overlapping validity periods per customer.
 
     Each event opens a period from its ``change_ts`` to the next event's
-    (``valid_to`` null for the last). Delete periods and empty periods are
-    dropped. The next event is found with a reversed :func:`carry_scan`, so a
-    customer with a long history is still split across tasks.
+    (``valid_to`` null for the last). A snapshot row that is the customer's first
+    event holds at any earlier time too, so its ``valid_from`` is null. Delete
+    periods and empty periods are dropped. The next event is found with a
+    reversed :func:`carry_scan`, so a customer with a long history is still
+    split across tasks.
     """
     rev = versions.select(
         "*",
@@ -97,9 +120,13 @@ def validity_ranges(versions: DataFrame, bucket_width: int = SEQ_BUCKET) -> Data
         F.col("change_ts").alias("valid_to"))
     nxt = carry_scan(rev, ["customer_id"], "__neg_bucket", ["__neg_ts", "__neg_seq"], ["valid_to"],
                      how="last", include_current=False)
-    periods = nxt.where(~F.col("deleted") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("change_ts"))))
-    return periods.select("customer_id", F.col("change_ts").alias("valid_from"), "valid_to", "seq",
-                          *STATE_COLUMNS)
+    first = versions.groupBy("customer_id").agg(F.min(F.struct("change_ts", "seq", "op")).alias("e")) \
+        .where(F.col("e.op") == "R").select(F.col("e.seq").alias("seq"), F.lit(True).alias("__first"))
+    opened = nxt.join(first, on="seq", how="left").withColumn(
+        "valid_from", F.when(F.col("__first").isNull(), F.col("change_ts")))
+    empty = F.coalesce(F.col("valid_from") >= F.col("valid_to"), F.lit(False))
+    return opened.where(~F.col("deleted") & ~empty).select("customer_id", "valid_from", "valid_to", "seq",
+                                                            *STATE_COLUMNS)
 
 
 def compact_topics(events: DataFrame, topic: Column) -> DataFrame:
@@ -153,7 +180,7 @@ def newest_by_key(events: DataFrame, key: str = "id") -> DataFrame:
 
 
 __all__ = [
-    "STATE_COLUMNS", "latest_by_offset", "current_customers", "customers_as_of", "customer_versions",
+    "STATE_COLUMNS", "latest_by_offset", "current_customers", "cleared_values", "customers_as_of", "customer_versions",
     "validity_ranges", "compact_topics", "merge_changes", "threshold_bump", "rows_with_first_name",
     "newest_by_key",
 ]

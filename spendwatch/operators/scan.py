@@ -13,6 +13,9 @@ a small per-key window, and finish inside each bucket:
    shuffle of the rows.
 
 A bucket must never decrease as the order increases within a key.
+
+Both scans read their rows twice, so they first store them: whatever the rows
+are computed from is read and decoded once.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendwatch.session import stored
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -44,10 +49,7 @@ def carry_scan(rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
         summaries = [F.max(c).alias(c) for c in columns]
     else:
         raise ValueError(f"unknown scan {how!r}")
-    # One shuffle of the rows by (key, bucket) serves the join of the carried
-    # values and the row-level window; the bucket summaries read the same rows
-    # pruned to the scanned columns.
-    rows = rows.repartition(*keys, bucket)
+    rows = stored(rows)
     per_bucket = rows.groupBy(*keys, bucket).agg(*summaries)
 
     over_buckets = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bucket) \
@@ -72,6 +74,7 @@ def global_row_number(rows: DataFrame, bucket: str, order: Sequence[str], name:
     """A 0-based rank of every row in ``order`` over the whole table, without a
     single-partition window: count rows per bucket, turn the counts into
     offsets over the (few) buckets, then number rows within each bucket."""
+    rows = stored(rows)
     counts = rows.groupBy(bucket).count()
     offsets = counts.select(
         bucket,

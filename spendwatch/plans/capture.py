@@ -105,32 +105,32 @@ def customer_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current customer table from the masked change log."""
     (changes,) = _inputs(spark, data_dir, "holder_changes")
-    return ch.current_customers(cdc.holder_events(changes))
+    return ch.current_customers(cdc.holder_rows(changes))
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF) -> DataFrame:
     """The current customer table as it stood at a given moment."""
     (changes,) = _inputs(spark, data_dir, "holder_changes")
-    return ch.customers_as_of(cdc.holder_events(changes), at)
+    return ch.customers_as_of(cdc.holder_rows(changes), at)
 
 
 def customer_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full names of the current customers."""
     (changes,) = _inputs(spark, data_dir, "holder_changes")
-    cur = ch.current_customers(cdc.holder_events(changes))
+    cur = ch.current_customers(cdc.holder_rows(changes))
     return cur.select("customer_id", full_name().alias("full_name"))
 
 
 def customer_change_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic and key reduced to its newest event, deletes as tombstones."""
     (changes,) = _inputs(spark, data_dir, "holder_changes")
-    return ch.compact_topics(cdc.distinct_events(changes), cdc.route_topic())
+    return ch.compact_topics(changes, cdc.route_topic())
 
 
 def holder_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's holder table with the captured inserts, updates and deletes applied."""
     target, changes = _inputs(spark, data_dir, "holders_t0", "holder_changes")
-    return ch.merge_changes(target, cdc.holder_events(changes))
+    return ch.merge_changes(target, cdc.holder_rows(changes))
 
 
 def threshold_bump(spark: SparkSession, data_dir: str, name: str = BUMP_FIRST_NAME) -> DataFrame:

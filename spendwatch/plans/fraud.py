@@ -16,6 +16,8 @@ every-version alerts aggregate both sides before joining them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,15 @@ from spendwatch.operators.changes import STATE_COLUMNS, customer_versions, newes
 from spendwatch.operators.scan import global_row_number, time_bucket
 from spendwatch.operators.windows import (GRACE_SECONDS, alert_changes, late_flag, over_threshold,
                                           tumble, watermark_before, window_bounds, window_spend)
-from spendwatch.session import stored, use_utc
-from spendwatch.sources.cdc import holder_events
+from spendwatch.session import use_utc
+from spendwatch.sinks.documents import keyed_id
+from spendwatch.sources.cdc import holder_events, holder_rows
 from spendwatch.sources.queue import ARRIVAL_BUCKET_SECONDS, ARRIVAL_ORDER, queue_transactions
 from spendwatch.sources.tables import read_table
 from spendwatch.sources.topic import valid_topic_transactions
 
+TRANSACTION_COLUMNS = ["userid", "credit_card_number", "amount", "transaction_timestamp", "event_ts"]
+LANDING_COLUMNS = ["delivery_tag", "received_at", "body", "queue_name", "redelivered"]
 ENRICHED_K_COLUMNS = ["userid", "credit_card_number", "amount", "transaction_timestamp", "full_name",
                       "avg_credit_spend", "email"]
 ALERT_K_GROUP = ["userid", "credit_card_number", "full_name", "email", "transaction_timestamp"]
@@ -67,60 +72,42 @@ def enrich_at_time(txns: DataFrame, events: DataFrame, keep_unmatched: bool = Fa
                      F.col("valid_from"), "seq", ["deleted", *STATE_COLUMNS], keep_unmatched=keep_unmatched)
 
 
-def enriched_queue_transactions(msgs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Queued transactions with the customer's state at their time, with the
-    arrival and event-time columns kept for the later stages."""
-    return enriched_queue_transactions_from(queue_transactions(msgs), changes)
-
+def enriched_queue_transactions(msgs: DataFrame, changes: DataFrame, arrival: bool = False) -> DataFrame:
+    """Queued transactions with the customer's state at their time; ``arrival``
+    keeps the landing columns, which the stages in arrival order need."""
+    return enriched_queue_transactions_from(queue_transactions(msgs), changes, LANDING_COLUMNS if arrival else [])
 
-def enrichment_outcome(txns: DataFrame, changes: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Every validated queued transaction with its enrichment or the reason it
-    is dropped (``reason`` null when enriched), from one as-of join."""
-    events = holder_events(changes)
-    joined = enrich_at_time(txns, events, keep_unmatched=True)
-    # only transactions without a version need to know whether the customer
-    # exists at all, so only they meet the (distinct) customer ids
-    known = events.select(F.col("id").alias("customer_id")).distinct().withColumn("__known", F.lit(True))
-    missing = F.col("version").isNull()
-    joined = joined.where(~missing).withColumn("__known", F.lit(True)).unionByName(
-        joined.where(missing).join(known, on="customer_id", how="left"))
-    reason = (F.when(F.col("customer_id").isNull(), F.lit("fractional_userid"))
-              .when(~missing & F.col("version.deleted"), F.lit("deleted"))
-              .when(missing & F.col("__known").isNull(), F.lit("unknown_customer"))
-              .when(missing, F.lit("not_yet_captured")))
-    return joined.select(
-        "userid", "credit_card_number", "amount", "transaction_timestamp",
-        full_name(F.col("version.first_name"), F.col("version.last_name")).alias("full_name"),
-        F.col("version.avg_credit_spend").alias("avg_credit_spend"),
-        F.col("version.email").alias("email"),
-        "customer_id", "event_ts", "delivery_tag", "received_at", "body", "queue_name", "redelivered",
-        reason.alias("reason"),
-        *(extra or []))
 
-
-def enriched_queue_transactions_from(txns: DataFrame, changes: DataFrame,
-                                     extra: list[str] | None = None) -> DataFrame:
+def enriched_queue_transactions_from(txns: DataFrame, changes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Enrich already validated queued transactions (see ``queue_transactions``);
     ``extra`` columns of the transactions are carried along."""
-    joined = enrich_at_time(txns, holder_events(changes))
-    kept = joined.where(~F.col("version.deleted"))
-    return kept.select(
+    return enriched_rows(enrich_at_time(txns.select(*TRANSACTION_COLUMNS, *extra), holder_rows(changes)), extra)
+
+
+def enriched_rows(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The enriched transactions among the rows of ``enrich_at_time``."""
+    return joined.where(~F.col("version.deleted")).select(
         "userid", "credit_card_number", "amount", "transaction_timestamp",
         full_name(F.col("version.first_name"), F.col("version.last_name")).alias("full_name"),
         F.col("version.avg_credit_spend").alias("avg_credit_spend"),
-        F.col("version.email").alias("email"),
-        "customer_id", "event_ts", "delivery_tag", "received_at", "body", "queue_name", "redelivered",
-        *(extra or []))
+        F.col("version.email").alias("email"), "customer_id", "event_ts", *extra)
 
 
-def unmatched_queue_transactions(msgs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Valid queued transactions that enrichment drops, each with one reason."""
-    return unmatched_from(queue_transactions(msgs), changes)
+def dropped_rows(joined: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``enrich_at_time`` that are not enriched, each with one reason."""
+    dropped = joined.where(F.col("version").isNull() | F.col("version.deleted"))
+    known = holder_rows(changes).select(F.col("id").alias("customer_id")).distinct().withColumn("__known", F.lit(True))
+    reason = (F.when(F.col("customer_id").isNull(), F.lit("fractional_userid"))
+              .when(F.col("version").isNotNull(), F.lit("deleted"))
+              .when(F.col("__known").isNull(), F.lit("unknown_customer"))
+              .otherwise(F.lit("not_yet_captured")))
+    return dropped.join(known, on="customer_id", how="left").withColumn("reason", reason).drop("__known", "version")
 
 
-def unmatched_from(txns: DataFrame, changes: DataFrame) -> DataFrame:
-    """Already validated queued transactions that enrichment drops, with the reason."""
-    dropped = enrichment_outcome(txns, changes).where(F.col("reason").isNotNull())
+def unmatched_queue_transactions(msgs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Valid queued transactions that enrichment drops, each with one reason."""
+    txns = queue_transactions(msgs).select(*TRANSACTION_COLUMNS, "delivery_tag", "received_at")
+    dropped = dropped_rows(enrich_at_time(txns, holder_rows(changes), keep_unmatched=True), changes)
     return dropped.select("delivery_tag", "received_at", "userid", "transaction_timestamp", "amount", "reason")
 
 
@@ -150,7 +137,7 @@ def with_arrival_no(rows: DataFrame) -> DataFrame:
 
 
 def updating_alert_changes(enriched: DataFrame) -> DataFrame:
-    rows = with_arrival_no(tumble(stored(enriched), "event_ts"))
+    rows = with_arrival_no(tumble(enriched, "event_ts"))
     rows = rows.withColumn("window_start", format_window_start("window_start"))
     changes = alert_changes(rows, ["window_start", *ALERT_K_GROUP], "arrival_no")
     return changes.select("arrival_no", "action", "window_start", *ALERT_K_GROUP, "total_credit_spend",
@@ -164,12 +151,11 @@ def keyed_documents(changes: DataFrame, key: list[str]) -> DataFrame:
     last = changes.groupBy(*key).agg(
         F.max_by(F.struct("action", *value_cols), F.col("arrival_no")).alias("c"))
     live = last.where(F.col("c.action") == "upsert")
-    doc_id = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
-    return live.select(doc_id.alias("_id"), *key, *[F.col(f"c.{c}").alias(c) for c in value_cols])
+    return live.select(keyed_id(key).alias("_id"), *key, *[F.col(f"c.{c}").alias(c) for c in value_cols])
 
 
 def grace_status(enriched: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    rows = with_arrival_no(tumble(stored(enriched), "event_ts"))
+    rows = with_arrival_no(tumble(enriched, "event_ts"))
     rows = watermark_before(rows, "event_ts", ["arrival_no"], "received_at")
     wm = F.col("watermark")
     status = (F.when(wm.isNull() | (F.col("window_end") > wm), F.lit("on_time"))
@@ -179,16 +165,20 @@ def grace_status(enriched: DataFrame, grace_seconds: int = GRACE_SECONDS) -> Dat
                        status.alias("status"))
 
 
-def on_time_queue_transactions(msgs: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Valid queued transactions that are not late under the lateness bound:
-    late when the window end plus the bound is at or before the largest event
-    time among valid transactions that arrived earlier."""
-    txns = tumble(queue_transactions(msgs), "event_ts")
-    marked = watermark_before(txns, "event_ts", ARRIVAL_ORDER, "received_at")
-    return marked.where(~late_flag(F.col("window_end"), F.col("watermark"), grace_seconds)) \
+def late_marked(txns: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
+    """Valid queued transactions with ``late``: whether the window end plus the
+    lateness bound is at or before the largest event time among valid
+    transactions that arrived earlier."""
+    marked = watermark_before(tumble(txns, "event_ts"), "event_ts", ARRIVAL_ORDER, "received_at")
+    return marked.withColumn("late", late_flag(F.col("window_end"), F.col("watermark"), grace_seconds)) \
         .drop("window_start", "window_end", "watermark")
 
 
+def on_time_queue_transactions(msgs: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
+    """Valid queued transactions that are not late under the lateness bound."""
+    return late_marked(queue_transactions(msgs), grace_seconds).where(~F.col("late")).drop("late")
+
+
 # ----------------------------------------------------------------- topic path
 
 def every_version_join(txns: DataFrame, events: DataFrame) -> DataFrame:
@@ -224,8 +214,8 @@ def every_version_alerts(txns: DataFrame, events: DataFrame) -> DataFrame:
 def asof_version_join(txns: DataFrame, events: DataFrame) -> DataFrame:
     """Each valid transaction with the logged version in force at its time."""
     versions = events.withColumn("valid_from", F.when(F.col("op") != F.lit("R"), F.col("change_ts")))
-    joined = asof_join(txns, versions, "user_id", "event_ts", "id", F.col("valid_from"), "seq",
-                       ["op", *STATE_COLUMNS])
+    joined = asof_join(txns.select("user_id", "credit_card_number", "amount", "event_ts"), versions, "user_id",
+                       "event_ts", "id", F.col("valid_from"), "seq", ["op", *STATE_COLUMNS])
     return joined.where(F.col("version.op") != "D").select(
         "user_id", "credit_card_number", "amount", F.col("event_ts").alias("transaction_timestamp"),
         *[F.col(f"version.{c}").alias(c) for c in ["first_name", "last_name", "email", "avg_credit_spend"]])
@@ -244,34 +234,35 @@ def append_alerts(enriched: DataFrame) -> DataFrame:
     return spend.select(*ALERT_F_COLUMNS)
 
 
-def append_documents(alerts: DataFrame, topic: str = "alerts", batch: int = 0) -> DataFrame:
-    """Alert documents keyed by their position in the alert log.
+def append_documents(alerts: DataFrame) -> DataFrame:
+    """Alert documents under an id made of the whole group key.
 
-    A batch of alerts is written to the log in key order, so the position of an
-    alert (batch, rank in the batch) and its ``_id``, a hash of topic and
-    position, are the same on every replay of that batch.
+    Every alert is emitted once, so its group names its position in the alert
+    log, and a replay in whatever batches gives the same ids.
     """
-    b = alerts.withColumn("__bucket", time_bucket("window_start", 86400))
-    positioned = global_row_number(b, "__bucket", ["window_start", *ALERT_F_GROUP], "__position")
-    doc_id = F.sha2(F.concat_ws("/", F.lit(topic), F.lit(str(int(batch))),
-                                F.col("__position").cast("string")), 256)
-    return positioned.select(doc_id.alias("_id"), *ALERT_F_COLUMNS)
+    doc_id = F.sha2(keyed_id(["window_start", "window_end", *ALERT_F_GROUP]), 256)
+    return alerts.select(doc_id.alias("_id"), *ALERT_F_COLUMNS)
 
 
-def topic_late_rows(records: DataFrame, delay_seconds: int = 0) -> DataFrame:
+def late_marked_topic(txns: DataFrame, delay_seconds: int = 0) -> DataFrame:
     """Valid topic transactions marked late under a watermark equal to the
     largest earlier event time (arrival: record timestamp, partition, offset)."""
-    txns = valid_topic_transactions(records)
     _, end = window_bounds("event_ts")
     rows = txns.withColumn("window_end", end)
     marked = watermark_before(rows, "event_ts", ["timestamp", "partition", "offset"], "timestamp")
     return marked.withColumn("late", late_flag(F.col("window_end"), F.col("watermark"), delay_seconds))
 
 
+def topic_late_rows(records: DataFrame) -> DataFrame:
+    """The valid transactions of the topic, marked late without any allowance for disorder."""
+    return late_marked_topic(valid_topic_transactions(records).select(
+        "partition", "offset", "timestamp", "event_ts", "user_id", "amount"))
+
+
 def closed_window_totals(records: DataFrame) -> DataFrame:
     """Per window and user, totals of on-time rows, for windows the final
     watermark has passed; each group once."""
-    marked = stored(topic_late_rows(records))
+    marked = topic_late_rows(records)
     final_wm = marked.select(F.max("event_ts")).scalar()
     on_time = tumble(marked.where(~F.col("late")), "event_ts")
     grouped = on_time.groupBy("window_start", "window_end", "user_id").agg(
@@ -331,20 +322,20 @@ def stolen_card_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_changes_updating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts and deletes of the updating alert table, in arrival order."""
     msgs, changes = _inputs(spark, data_dir, "queue_msgs", "holder_changes")
-    return updating_alert_changes(enriched_queue_transactions(msgs, changes))
+    return updating_alert_changes(enriched_queue_transactions(msgs, changes, arrival=True))
 
 
 def alert_documents_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed alert collection after all upserts and deletes."""
     msgs, changes = _inputs(spark, data_dir, "queue_msgs", "holder_changes")
-    ch = updating_alert_changes(enriched_queue_transactions(msgs, changes))
+    ch = updating_alert_changes(enriched_queue_transactions(msgs, changes, arrival=True))
     return keyed_documents(ch, ["window_start", *ALERT_K_GROUP])
 
 
 def window_grace_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time, revising or dropped, under a 24-hour grace."""
     msgs, changes = _inputs(spark, data_dir, "queue_msgs", "holder_changes")
-    return grace_status(enriched_queue_transactions(msgs, changes))
+    return grace_status(enriched_queue_transactions(msgs, changes, arrival=True))
 
 
 def enriched_transactions_f(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,25 +353,25 @@ def stolen_card_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_transactions_f_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic transactions with the customer version in force at their time."""
     records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
-    return asof_version_join(valid_topic_transactions(records), holder_events(changes))
+    return asof_version_join(valid_topic_transactions(records), holder_rows(changes))
 
 
 def join_newest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic transactions with their customer's newest captured version."""
     records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
-    return newest_version_join(valid_topic_transactions(records), holder_events(changes))
+    return newest_version_join(valid_topic_transactions(records), holder_rows(changes))
 
 
 def stolen_card_append_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-variant alert groups over the as-of join (one version per transaction)."""
     records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
-    return append_alerts(asof_version_join(valid_topic_transactions(records), holder_events(changes)))
+    return append_alerts(asof_version_join(valid_topic_transactions(records), holder_rows(changes)))
 
 
 def stolen_card_append_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-variant alert groups over the newest-version join."""
     records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
-    return append_alerts(newest_version_join(valid_topic_transactions(records), holder_events(changes)))
+    return append_alerts(newest_version_join(valid_topic_transactions(records), holder_rows(changes)))
 
 
 def alert_documents_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,8 +404,8 @@ def topic_account_alerts(txns: DataFrame, events: DataFrame) -> DataFrame:
 def unmatched_topic(txns: DataFrame, events: DataFrame) -> DataFrame:
     """Valid topic transactions that the as-of join drops, with the reason."""
     versions = events.withColumn("valid_from", F.when(F.col("op") != F.lit("R"), F.col("change_ts")))
-    joined = asof_join(txns, versions, "user_id", "event_ts", "id", F.col("valid_from"), "seq", ["op"],
-                       keep_unmatched=True)
+    joined = asof_join(txns.select("partition", "offset", "user_id", "event_ts", "amount"), versions, "user_id",
+                       "event_ts", "id", F.col("valid_from"), "seq", ["op"], keep_unmatched=True)
     dropped = joined.where(F.col("version").isNull() | (F.col("version.op") == "D"))
     known = events.select(F.col("id").alias("user_id")).distinct().withColumn("__known", F.lit(True))
     dropped = dropped.join(known, on="user_id", how="left")
@@ -428,10 +419,10 @@ def unmatched_topic(txns: DataFrame, events: DataFrame) -> DataFrame:
 def stolen_card_by_account_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose two-hour topic spend exceeds the threshold in force at each transaction."""
     records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
-    return topic_account_alerts(valid_topic_transactions(records), holder_events(changes))
+    return topic_account_alerts(valid_topic_transactions(records), holder_rows(changes))
 
 
 def unmatched_topic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid topic transactions without a customer version at their time, with the reason."""
     records, changes = _inputs(spark, data_dir, "txn_topic", "holder_changes")
-    return unmatched_topic(valid_topic_transactions(records), holder_events(changes))
+    return unmatched_topic(valid_topic_transactions(records), holder_rows(changes))

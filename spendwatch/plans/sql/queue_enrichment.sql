@@ -5,6 +5,8 @@ typed AS (
   SELECT delivery_tag, received_at, body, queue_name, redelivered,
          json_type(body, '$.userid') AS u_type, json_type(body, '$.amount') AS a_type,
          json_type(body, '$.transaction_timestamp') AS t_type,
+         json_type(body, '$.ip_address') AS ip_type, json_type(body, '$.credit_card_number') AS card_type,
+         json_type(body, '$.transaction_id') AS id_type,
          json_extract_string(body, '$.transaction_timestamp') AS transaction_timestamp,
          json_extract_string(body, '$.credit_card_number') AS credit_card_number,
          json_extract(body, '$.userid') AS uj, json_extract(body, '$.amount') AS aj
@@ -17,6 +19,8 @@ txn AS (
   FROM typed
   WHERE u_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
     AND (a_type IS NULL OR a_type IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE'))
+    AND coalesce(ip_type, 'NULL') IN ('NULL', 'VARCHAR') AND coalesce(card_type, 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(id_type, 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT')
     AND t_type = 'VARCHAR'
     AND regexp_full_match(transaction_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
     AND try_strptime(transaction_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL),

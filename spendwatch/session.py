@@ -42,11 +42,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Store an intermediate result between stages and continue from it.
+    """Write an intermediate result once to the shared checkpoint folder and continue from its files.
 
-    Writes ``df`` once to the shared checkpoint folder (a reliable checkpoint,
-    which also cuts the lineage); later steps that read it more than once
-    read the stored copy instead of recomputing it.
+    Steps that read it more than once do not compute it again, each reads only
+    the columns it needs, and a lost executor costs no recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -56,9 +56,18 @@ def table_filter(changes: DataFrame, pattern: str) -> DataFrame:
     return changes.where(cond)
 
 
+def holder_rows(changes: DataFrame, pattern: str = HOLDER_TABLE_PATTERN) -> DataFrame:
+    """Events of the captured customer table only, repeated deliveries included.
+
+    Enough for every result that a repeated row cannot change, and it saves the
+    shuffle that makes the events distinct.
+    """
+    return table_filter(changes, pattern)
+
+
 def holder_events(changes: DataFrame, pattern: str = HOLDER_TABLE_PATTERN) -> DataFrame:
     """Distinct events of the captured customer table only."""
-    return distinct_events(table_filter(changes, pattern))
+    return distinct_events(holder_rows(changes, pattern))
 
 
 def route_topic(template: str = TOPIC_TEMPLATE, column_name: str | None = None) -> Column:

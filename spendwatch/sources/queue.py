@@ -44,9 +44,7 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
     missing field or JSON null gives null. ``reason`` is ``not_json`` when the
     body is not one JSON object, ``bad_type`` when a declared field has another
     JSON type, else null (``valid`` true). Rejected rows have null fields. The
-    landing columns and ``body`` are kept for rejects and arrival order, and
-    ``__*_any`` columns carry the fields regardless of the other fields' types,
-    for the enrichment rule, which looks at three fields only.
+    landing columns and ``body`` are kept for rejects and arrival order.
     """
     names = [name for name, _, _ in QUEUE_FIELDS]
     df = msgs.withColumn("__obj", J.parse_object(F.col("body")))
@@ -66,20 +64,9 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
     obj_ok = F.col("__obj").isNotNull()
     df = df.withColumn("reason", F.when(~obj_ok, F.lit("not_json")).when(bad, F.lit("bad_type")))
     valid = F.col("reason").isNull()
-    amount_t = F.col("__t_amount")
     return computed_once(df.select(
         "delivery_tag", "queue_name", "received_at", "redelivered", "body", valid.alias("valid"), "reason",
-        *[F.when(valid, F.col(f"__x_{name}")).alias(name) for name in names],
-        (obj_ok & J.type_is(F.col("__t_userid"), "number")).alias("__userid_is_number"),
-        F.col("__x_userid").alias("__userid_any"),
-        (obj_ok & (amount_t.isNull() | J.type_is(amount_t, "null") | J.type_is(amount_t, "number")))
-        .alias("__amount_ok"),
-        F.col("__x_amount").alias("__amount_any"),
-        F.col("__x_transaction_timestamp").alias("__ts_text_any"),
-        J.as_type(F.col("__v_credit_card_number"), "string").alias("__card_any"),
-        J.as_type(F.col("__v_ip_address"), "string").alias("__ip_any"),
-        F.col("__x_transaction_id").alias("__txid_any"),
-    ))
+        *[F.when(valid, F.col(f"__x_{name}")).alias(name) for name in names]))
 
 
 def queue_json_decode(msgs: DataFrame) -> DataFrame:
@@ -105,26 +92,23 @@ def assign_event_time(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejects
 
 
-def queue_transactions(msgs: DataFrame) -> DataFrame:
-    """Transactions that enrichment accepts, one per distinct delivery.
+def dated_messages(msgs: DataFrame) -> DataFrame:
+    """Every distinct delivery decoded, with its event time and the reason why it cannot be enriched.
 
-    A body qualifies when it is a JSON object with ``userid`` a number,
-    ``amount`` a number or null, and ``transaction_timestamp`` exactly
-    ``yyyy-MM-dd HH:mm:ss`` (UTC). Redeliveries are kept.
+    ``reason`` is that of :func:`decode_messages`, then ``no_userid``, then
+    ``no_event_time`` when the transaction time is not exactly
+    ``yyyy-MM-dd HH:mm:ss``; null for a usable transaction.
     """
-    decoded = decode_messages(distinct_deliveries(msgs))
-    event_ts = parse_event_time(F.col("__ts_text_any"))
-    ok = F.coalesce(F.col("__userid_is_number") & F.col("__amount_ok") & event_ts.isNotNull(), F.lit(False))
-    return decoded.where(ok).select(
-        "delivery_tag", "queue_name", "received_at", "redelivered", "body",
-        F.col("__userid_any").alias("userid"),
-        F.col("__ts_text_any").alias("transaction_timestamp"),
-        event_ts.alias("event_ts"),
-        F.col("__amount_any").alias("amount"),
-        F.col("__ip_any").alias("ip_address"),
-        F.col("__txid_any").alias("transaction_id"),
-        F.col("__card_any").alias("credit_card_number"),
-    )
+    decoded = decode_messages(distinct_deliveries(msgs)).withColumn("event_ts", parse_event_time("transaction_timestamp"))
+    return decoded.withColumn("reason", F.coalesce(
+        F.col("reason"), F.when(F.col("userid").isNull(), F.lit("no_userid")),
+        F.when(F.col("event_ts").isNull(), F.lit("no_event_time")))).drop("valid")
+
+
+def queue_transactions(msgs: DataFrame) -> DataFrame:
+    """Transactions that enrichment accepts, one per distinct delivery: valid messages with a user id
+    and an event time. Redeliveries are kept."""
+    return dated_messages(msgs).where(F.col("reason").isNull()).drop("reason")
 
 
 def queue_ingest(msgs: DataFrame, bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:

@@ -170,11 +170,12 @@ class QueueAlertJob:
             ready, waiting = pending.where(F.col("event_ts") < h), pending.where(F.col("event_ts") >= h)
         documents.write_batch(waiting, self._path("pending"), batch_id)
 
-        outcome = fraud.enrichment_outcome(ready, log, extra=["late"]).persist()
-        enriched = outcome.where(F.col("reason").isNull()).drop("reason")
+        joined = fraud.enrich_at_time(ready.select(*fraud.TRANSACTION_COLUMNS, *fraud.LANDING_COLUMNS, "late"), log,
+                                      keep_unmatched=True).persist()
+        enriched = fraud.enriched_rows(joined, [*fraud.LANDING_COLUMNS, "late"])
         documents.write_batch(enriched.drop("late"), self._path("enriched"), batch_id)
         late = marked.where("late").select("delivery_tag", "received_at", "body", F.lit("late").alias("reason"))
-        dropped = outcome.where(F.col("reason").isNotNull()).select("delivery_tag", "received_at", "body", "reason")
+        dropped = fraud.dropped_rows(joined, log).select("delivery_tag", "received_at", "body", "reason")
         documents.write_batch(late.unionByName(dropped), self._path("rejects"), batch_id)
 
         self._update_alerts(enriched.where(~F.col("late")), batch_id, prev[BATCH_COLUMN], max_event, max_change, final)
@@ -182,7 +183,7 @@ class QueueAlertJob:
             spark.range(1).select(F.lit(max_change).cast("timestamp").alias("max_change"),
                                   F.lit(max_event).cast("timestamp").alias("max_event")),
             self._path("_progress"), batch_id)
-        outcome.unpersist()
+        joined.unpersist()
         pending.unpersist()
         log.unpersist()
         marked.unpersist()
