@@ -199,13 +199,19 @@ def every_version_alerts(txns: DataFrame, events: DataFrame) -> DataFrame:
     aggregated first (partial aggregation handles hot keys) and only the
     aggregates are joined.
     """
-    t = tumble(txns, "event_ts").groupBy("window_start", "window_end", "user_id", "credit_card_number",
+    parts = tumble(txns, "event_ts").groupBy("window_start", "window_end", "user_id", "credit_card_number",
                                           F.col("event_ts").alias("transaction_timestamp")).agg(
         F.sum(cents("amount")).alias("t_cents"))
+    return alerts_of_parts(parts, events)
+
+
+def alerts_of_parts(parts: DataFrame, events: DataFrame) -> DataFrame:
+    """Alerts from transaction parts (window, account, card, time and their ``t_cents``) and the distinct
+    events of their customers."""
     v = events.where(F.col("op") != "D").groupBy(
         F.col("id").alias("user_id"), "first_name", "last_name", "email").agg(
         F.count(F.lit(1)).alias("v_count"), F.max("avg_credit_spend").alias("avg_credit_spend"))
-    g = t.join(v, on="user_id", how="inner").withColumn("total_cents", F.col("t_cents") * F.col("v_count"))
+    g = parts.join(v, on="user_id", how="inner").withColumn("total_cents", F.col("t_cents") * F.col("v_count"))
     kept = g.where(F.coalesce(exceeds_threshold(F.col("total_cents"), F.col("avg_credit_spend")), F.lit(False)))
     return kept.withColumn("total_credit_spend", F.col("total_cents").cast("double") / F.lit(100.0)) \
         .select(*ALERT_F_COLUMNS)

@@ -4,7 +4,7 @@ Each ``sql/<name>.sql`` file computes one query's result over views named
 after the input relations, with a different formulation from the Spark plan
 (window functions, ``arg_max``, ``ASOF JOIN``). Some read a derived view:
 ``enriched`` (``sql/queue_enrichment.sql``), ``versions``
-(``sql/customer_versions.sql``) or ``current`` (``sql/current_customers.sql``).
+(``sql/customer_versions.sql``) or ``current_rows`` (``sql/current_customers.sql``).
 """
 
 from __future__ import annotations
@@ -13,17 +13,23 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Query -> the derived view its SQL reads, and the file defining that view.
+# Derived views and the files defining them.
+VIEWS = {"enriched": "queue_enrichment", "versions": "customer_versions", "current_rows": "current_customers"}
+
+# Query -> the derived views its SQL reads.
 DERIVED = {
-    "enriched_transactions_k": ("enriched", "queue_enrichment"),
-    "stolen_card_by_account": ("enriched", "queue_enrichment"),
-    "stolen_card_updating": ("enriched", "queue_enrichment"),
-    "account_window_spend": ("enriched", "queue_enrichment"),
-    "window_spend_as_written": ("enriched", "queue_enrichment"),
-    "tumble_assign": ("enriched", "queue_enrichment"),
-    "alert_changes_updating": ("enriched", "queue_enrichment"),
-    "customer_validity_ranges": ("versions", "customer_versions"),
-    "customer_full_names": ("current", "current_customers"),
+    "enriched_transactions_k": ["enriched"],
+    "stolen_card_by_account": ["enriched"],
+    "stolen_card_updating": ["enriched"],
+    "account_window_spend": ["enriched"],
+    "window_spend_as_written": ["enriched"],
+    "tumble_assign": ["enriched"],
+    "alert_changes_updating": ["enriched"],
+    "stolen_card_list": ["enriched", "current_rows"],
+    "average_spend_refresh": ["enriched", "current_rows"],
+    "cleared_customer_values": ["current_rows"],
+    "customer_validity_ranges": ["versions"],
+    "customer_full_names": ["current_rows"],
 }
 
 PLAIN = ("current_customers", "customers_as_of", "customer_versions", "customer_table_load",
@@ -41,11 +47,9 @@ def _body(name: str) -> str:
 def reference_sql(name: str) -> str:
     if name not in DERIVED:
         return (SQL_DIR / f"{name}.sql").read_text()
-    view, source = DERIVED[name]
     body = _body(name)
-    if body.upper().startswith("WITH "):
-        body = "," + body[len("WITH"):]
-    return f"WITH {view} AS (\n{_body(source)}\n)\n{body}"
+    views = ", ".join(f"{view} AS (\n{_body(VIEWS[view])}\n)" for view in DERIVED[name])
+    return f"WITH {views}," + body[len("WITH"):] if body.upper().startswith("WITH ") else f"WITH {views}\n{body}"
 
 
 def all_reference_sql() -> dict[str, str]:

@@ -2,9 +2,10 @@
 
 Both inputs are read as streams and unioned; each micro-batch is handled by
 ``QueueAlertJob.process`` with batch Spark jobs over state kept in shared
-storage. Every state write is the batch's own partition and each batch reads
-the state of the last completed batch before it, so a replayed micro-batch
-recomputes exactly what it wrote before.
+storage. Each batch reads the state of the batch before it and writes its own,
+so a replayed micro-batch recomputes exactly what it wrote before. Waiting
+transactions and open groups live in two folders that batches write in turn,
+so their stored size follows what is waiting and open.
 
 1. change events of the customer table join the kept log ``log/`` (events
    already there are not added again); the log is kept whole, because a
@@ -115,8 +116,11 @@ class QueueAlertJob:
     def _state(self, name: str, prev_batch, schema: str) -> DataFrame:
         if prev_batch is None:
             return self.spark.createDataFrame([], schema)
-        stored = documents.read_or_empty(self.spark, self._path(name), schema + ", batch long")
-        return stored.where(F.col(BATCH_COLUMN) == F.lit(int(prev_batch))).drop(BATCH_COLUMN)
+        return documents.read_or_empty(self.spark, self._state_path(name, prev_batch), schema)
+
+    def _state_path(self, name: str, batch_id: int) -> str:
+        """Batch numbers are consecutive, so a batch never replaces the state it starts from."""
+        return f"{self._path(name)}-{int(batch_id) % 2}"
 
     def _log(self, prev_batch) -> DataFrame:
         """Change events of all completed batches; each batch stores only the events it added."""
@@ -168,7 +172,7 @@ class QueueAlertJob:
         else:
             h = F.lit(max_change).cast("timestamp")
             ready, waiting = pending.where(F.col("event_ts") < h), pending.where(F.col("event_ts") >= h)
-        documents.write_batch(waiting, self._path("pending"), batch_id)
+        waiting.write.mode("overwrite").parquet(self._state_path("pending", batch_id))
 
         joined = fraud.enrich_at_time(ready.select(*fraud.TRANSACTION_COLUMNS, *fraud.LANDING_COLUMNS, "late"), log,
                                       keep_unmatched=True).persist()
@@ -229,7 +233,7 @@ class QueueAlertJob:
             closed = (bound <= F.lit(max_event).cast("timestamp")) & \
                 (F.col("window_end") <= F.lit(max_change).cast("timestamp"))
             state = state.where(~closed)
-        documents.write_batch(state, self._path("groups"), batch_id)
+        state.write.mode("overwrite").parquet(self._state_path("groups", batch_id))
         merged.unpersist()
 
     def flush(self, batch_id: int) -> None:

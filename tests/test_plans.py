@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from spendwatch.plans import capture, fraud, intake
+from spendwatch.operators import scan
+from spendwatch.plans import capture, followup, fraud, intake
 
 from helpers import assert_same, rows_of
 
@@ -31,14 +32,32 @@ BATCH = {
         "stolen_card_append", "enriched_transactions_f_asof", "join_newest_version", "stolen_card_append_asof",
         "stolen_card_append_newest", "late_rows_zero_delay", "stolen_card_by_account_topic",
         "unmatched_topic_transactions"]},
+    **{name: getattr(followup, name) for name in [
+        "stolen_card_list", "average_spend_refresh", "late_alert_corrections", "dead_letter_table",
+        "cleared_customer_values"]},
 }
 
 FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|CartesianProduct|BroadcastNestedLoopJoin")
 
 
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name,log_reads", [("enriched_transactions_k", 1), ("unmatched_transactions", 2)])
+def test_inputs_are_decoded_once(spark, sf0001, monkeypatch, name, log_reads):
+    """Counts the scans of the input tables in all plans of a query, stored intermediate rows included."""
+    plans, store = [], scan.stored
+    monkeypatch.setattr(scan, "stored", lambda df: (plans.append(physical_plan(df)), store(df))[1])
+    plans.append(physical_plan(BATCH[name](spark, sf0001)))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("delivery_tag" in line and "redelivered" in line and "body" in line for line in scans) == 1
+    assert sum("db_name" in line for line in scans) == log_reads
+
+
 @pytest.mark.parametrize("name", sorted(BATCH))
 def test_plan_has_no_python_or_cartesian(spark, sf0001, name):
-    plan = BATCH[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(BATCH[name](spark, sf0001))
     assert not FORBIDDEN.search(plan), FORBIDDEN.search(plan).group(0)
 
 

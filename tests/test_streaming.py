@@ -88,6 +88,21 @@ def test_queue_alert_stream_matches_batch(spark, sf0001):
     assert_same(rows_of(job.alerts().select(cols)), rows_of(expected))
 
 
+def test_account_alert_job_runs_until_stopped_and_continues(spark, sf0001):
+    data, work = tempfile.mkdtemp(prefix="go-data-"), tempfile.mkdtemp(prefix="go-work-")
+    _split(spark, sf0001, data, "holder_changes", "seq", 2)
+    _split(spark, sf0001, data, "queue_msgs", "received_at", 2)
+    job, query = streams.start_queue_alert_job(spark, data, work, by_account=True, max_files=1, every="1 second")
+    while job.last_batch() is None:
+        query.awaitTermination(1)
+    query.stop()
+    assert query.exception() is None
+    job = streams.run_queue_alert_job(spark, data, by_account=True, max_files=1, work=work)
+    msgs, changes = read_table(spark, sf0001, "queue_msgs"), read_table(spark, sf0001, "holder_changes")
+    expected = fraud.account_alerts(fraud.enriched_queue_transactions_from(fraud.on_time_queue_transactions(msgs), changes))
+    assert_same(rows_of(job.alerts().select(expected.columns)), rows_of(expected))
+
+
 def test_transactions_landing_weeks_late_are_enriched_like_in_batch(spark, sf0001):
     """The newest landings are read first, so most deliveries come days or weeks behind the newest one."""
     data = tempfile.mkdtemp(prefix="late-data-")
