@@ -38,7 +38,7 @@ def msg(tag, when, amount, userid=1, card="5000000000000001", received=None):
 def run_k(spark, changes, msgs):
     c = spark.createDataFrame(changes, CHANGE_SCHEMA)
     q = spark.createDataFrame(msgs, QUEUE_SCHEMA)
-    return fraud.enriched_queue_transactions(q, c)
+    return fraud.enriched_queue_transactions(q, c, arrival=True)
 
 
 SNAPSHOT = [change(0, "R", t(0, day=1) - dt.timedelta(days=2))]
