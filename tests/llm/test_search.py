@@ -127,6 +127,22 @@ def test_a_dense_group_is_found_whole():
     assert found >= 0.98 * ((x @ x.T >= 0.98).sum() - 900)
 
 
+def test_a_group_larger_than_a_block_keeps_all_links(spark):
+    rng = np.random.default_rng(8)
+    x = np.ones(16) + rng.normal(size=(9000, 16)) * 0.03
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>, label int")
+    got = vector_graph.link_vectors(df).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in got] == [(8999, 0, 9000)]
+
+
+@pytest.mark.parametrize("block", [1, 2, 8192])
+def test_vectors_linked_through_a_larger_id_share_a_component(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_graph, "BLOCK", block)
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))], 1) for i, a in ((1, 0.0), (5, 0.17), (2, 0.34), (3, 2.0))]
+    got = vector_graph.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 5: (2, 1), 2: (1, 1), 3: (0, 3)}
+
+
 def test_licence_texts_headers_and_notices(spark):
     full = "\n".join("# " + licences.SENTENCES[s].replace(" and ", "\n# and ") for s in ("mit-grant", "mit-notice", "mit-warranty"))
     bsd = [licences.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
