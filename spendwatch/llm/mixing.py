@@ -1,11 +1,11 @@
 """Interleaving sources to target weights by proportionate-fair scheduling.
 
 Each source's documents are cut into blocks of equal size. Block ``j`` of a
-source with weight ``w`` is released at slot ``floor(j / w)`` and due by slot
-``ceil((j + 1) / w)``; taking the released block with the earliest deadline for
-every slot keeps each source within one block of its target share at any
-moment. With whole-number weights the schedule repeats, so only one period is
-scheduled up front, and every document finds its slot by arithmetic.
+source with share ``w`` of the weights is released at slot ``floor(j / w)`` and
+due by slot ``ceil((j + 1) / w)``; taking the released block with the earliest
+deadline for every slot keeps each source within one block of its target share
+at any moment. Shares are exact fractions, so this holds for any number of
+sources and any length of the mix.
 
 No document is dropped or repeated. When a source runs out, the others go on
 with their weights scaled up, in a new phase; sources without a weight follow
@@ -15,60 +15,50 @@ after all others, in proportion to their sizes.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots in one period of the schedule: target shares are met to one part in this many.
-PERIOD = 1000
-PARTS = "source string, first_block long, next_block long, first_slot long, period long, slots array<int>"
+#: Blocks of a source whose slots are kept in one row.
+RUN = 4096
 
 
-def whole_weights(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole-number weights of at least 1 that sum to ``period`` (or to the number of sources, if larger)."""
-    total, period = sum(weights.values()), max(period, len(weights))
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    whole = {s: 1 + int(x) for s, x in exact.items()}
-    short = period - sum(whole.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:short]:
-        whole[s] += 1
-    return whole
+def whole_weights(weights: Mapping[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the ratio of the weights."""
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * scale) for s, w in exact.items()}
 
 
-def one_period(weights: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one period: earliest deadline first among released blocks."""
-    period = sum(weights.values())
-    release = [(0, -(-period // w), s, 0) for s, w in sorted(weights.items())]
-    heapq.heapify(release)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in weights}
-    for slot in range(period):
-        while release and release[0][0] <= slot:
-            _, due, s, j = heapq.heappop(release)
-            heapq.heappush(ready, (due, s, j))
-        due, s, j = heapq.heappop(ready)
-        slots[s].append(slot)
-        if j + 1 < weights[s]:
-            heapq.heappush(release, ((j + 1) * period // weights[s], -(-(j + 2) * period // weights[s]), s, j + 1))
-    return slots
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = PERIOD) -> list[tuple]:
-    """Phases of the whole mix, one row per source and phase (columns as in ``PARTS``)."""
-    left, done, start, rows = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, array]:
+    """The slot of every block of each source: earliest deadline first among released blocks."""
+    left, slots, start = {s: n for s, n in sorted(blocks.items()) if n}, {s: array("q") for s in blocks}, 0
     while left:
-        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or {s: float(n) for s, n in left.items()}
-        whole = whole_weights(active, period)
-        slots, length = one_period(whole), sum(whole.values())
-        end = min((left[s] - 1) // w * length + slots[s][(left[s] - 1) % w] for s, w in whole.items())
-        for s, w in whole.items():
-            used = end // length * w + sum(x <= end % length for x in slots[s])
-            rows.append((s, done[s], done[s] + used, start, length, slots[s]))
-            done[s] += used
-            left[s] -= used
-        left, start = {s: n for s, n in left.items() if n}, start + end + 1
-    return rows
+        whole = whole_weights({s: weights[s] for s in left if weights.get(s, 0) > 0}
+                              or {s: n - len(slots[s]) for s, n in left.items()})
+        total, slot = sum(whole.values()), start
+        release = [(start, start - (-total // w), s, 0) for s, w in whole.items()]
+        heapq.heapify(release)
+        ready: list[tuple[int, str, int]] = []
+        while True:
+            while release and release[0][0] <= slot:
+                _, due, s, j = heapq.heappop(release)
+                heapq.heappush(ready, (due, s, j))
+            _, s, j = heapq.heappop(ready)
+            slots[s].append(slot)
+            slot += 1
+            if len(slots[s]) == left[s]:
+                del left[s]
+                break
+            w = whole[s]
+            heapq.heappush(release, (start + (j + 1) * total // w, start - (-(j + 2) * total // w), s, j + 1))
+        start = slot
+    return slots
 
 
 def interleave(docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source", text: str = "text",
@@ -85,7 +75,7 @@ def interleave(docs: DataFrame, weights: Mapping[str, float] | None = None, sour
 
     A source is split into ``buckets`` parts by hash for its running size, so
     one that holds most of the corpus is spread over as many tasks. Only the
-    sizes of the sources reach the driver.
+    sizes of the sources reach the driver; it plans one slot for each block.
     """
     size = F.greatest(F.char_length(F.coalesce(F.col(text), F.lit(""))), F.lit(1)).cast("long")
     order = F.xxhash64(F.col(doc_id), F.col(text))
@@ -96,18 +86,17 @@ def interleave(docs: DataFrame, weights: Mapping[str, float] | None = None, sour
     sums = sums.select("_mix_source", "_mix_bucket", before.alias("_mix_before"), "_mix_sum")
     totals = {r[0]: r[1] for r in sums.groupBy("_mix_source").agg(F.sum("_mix_sum")).collect()}
     wanted = dict(weights) if weights is not None else {s: n**temperature for s, n in totals.items()}
-    phases = schedule({s: -(-n // block_chars) for s, n in totals.items()}, wanted)
-    plan = docs.sparkSession.createDataFrame(phases, PARTS).withColumnRenamed("source", "_mix_source")
+    slots = schedule({s: -(-n // block_chars) for s, n in totals.items()}, wanted)
+    runs = [(s, i // RUN, own[i:i + RUN]) for s, own in slots.items() for i in range(0, len(own), RUN)]
+    kinds = {"_mix_source": pa.string(), "_mix_run": pa.int64(), "_mix_slots": pa.list_(pa.int64())}
+    columns = zip(*runs) if runs else [[], [], []]
+    plan = docs.sparkSession.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds)))
     earlier = Window.partitionBy("_mix_source", "_mix_bucket").orderBy("_mix_order", doc_id).rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_mix_before") + F.coalesce(F.sum("_mix_size").over(earlier), F.lit(0))
     placed = placed.join(sums.drop("_mix_sum"), ["_mix_source", "_mix_bucket"]).withColumn("_mix_start", start)
     placed = placed.withColumn("_mix_block", F.floor(F.col("_mix_start") / block_chars).cast("long"))
-    within = (F.col("_mix_block") >= F.col("first_block")) & (F.col("_mix_block") < F.col("next_block"))
-    placed = placed.join(F.broadcast(plan.withColumnRenamed("_mix_source", "_mix_name")),
-                         (F.col("_mix_source") == F.col("_mix_name")) & within)
-    step, per_period = F.col("_mix_block") - F.col("first_block"), F.size("slots")
-    slot = (F.col("first_slot") + F.floor(step / per_period) * F.col("period")
-            + F.get("slots", F.pmod(step, per_period.cast("long")).cast("int")))
-    mix = F.struct(slot.cast("long").alias("slot"), F.col("_mix_block").alias("block"),
+    placed = placed.withColumn("_mix_run", F.floor(F.col("_mix_block") / RUN)).join(F.broadcast(plan), ["_mix_source", "_mix_run"])
+    slot = F.get("_mix_slots", (F.col("_mix_block") % RUN).cast("int"))
+    mix = F.struct(slot.alias("slot"), F.col("_mix_block").alias("block"),
                    (F.col("_mix_start") - F.col("_mix_block") * block_chars).alias("offset"))
     return placed.select(*(F.col(f"`{c}`") for c in docs.columns), mix.alias(place))

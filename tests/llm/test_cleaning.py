@@ -111,25 +111,25 @@ def test_components_of_chains_stars_and_loops(spark):
     assert components.connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1, "b": 1}, {"a": 0.9, "b": 0.07, "c": 0.03}])
-def test_schedule_keeps_every_source_within_one_block(weights):
-    blocks = {"a": 900, "b": 250, "c": 40, "d": 7}
-    phases = mixing.schedule(blocks, weights)
-    used = {}
-    for source, first, following, start, period, slots in phases:
-        for j in range(following - first):
-            slot = start + j // len(slots) * period + slots[j % len(slots)]
-            assert slot not in used
-            used[slot] = source, len(slots) / period, start
-    assert sorted(used) == list(range(sum(blocks.values()))) and Counter(s for s, _, _ in used.values()) == blocks
-    for _, phase in itertools.groupby(sorted(used), key=lambda t: used[t][2]):
-        phase, share, count = list(phase), {}, Counter()
-        for name, _, _, start, period, slots in phases:
-            if start == phase[0]:
-                share[name] = len(slots) / period
-        for t, slot in enumerate(phase, 1):
-            count[used[slot][0]] += 1
-            assert all(abs(count[s] - w * t) < 1 for s, w in share.items())
+@pytest.mark.parametrize("blocks, weights", [
+    *(({"a": 900, "b": 250, "c": 40, "d": 7}, w) for w in ({"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1, "b": 1}, {"a": 0.9, "b": 0.07, "c": 0.03})),
+    *(({"a": 3000, **{f"s{i}": 40 + i % 7 for i in range(n)}}, {"a": 0.333, **{f"s{i}": 0.667 / n for i in range(n)}}) for n in (19, 199, 1200))])
+def test_schedule_keeps_every_source_within_one_block(blocks, weights):
+    slots = mixing.schedule(blocks, weights)
+    assert {s: len(own) for s, own in slots.items()} == blocks
+    order = [s for _, s in sorted((slot, s) for s, own in slots.items() for slot in own)]
+    assert sorted(x for own in slots.values() for x in own) == list(range(len(order)))
+    left, start = Counter(blocks), 0
+    while start < len(order):
+        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict(left)
+        total, count = sum(active.values()), Counter()
+        for t, s in enumerate(order[start:], 1):
+            count[s] += 1
+            if len(active) < 10 or t % 7 == 0 or count[s] == left[s]:
+                assert all(abs(count[x] - w / total * t) < 1 + 1e-9 for x, w in active.items())
+            if count[s] == left[s]:
+                break
+        start, left = start + t, +(left - count)
 
 
 def test_mix_keeps_all_rows_in_blocks_of_their_source(spark):
