@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.llm import chunked_bpe, lines, mixing, queries, simhash, toxicity
-from spendwatch.llm.storage import stored_table
+from spendwatch.llm.storage import stored_position, stored_table
 from spendwatch.sources.tables import read_table
 
 
@@ -39,9 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document (little-endian unsigned 32-bit) and their number."""
+    """Token ids of every document (little-endian unsigned 32-bit) and their number.
+
+    ``docs`` is read from stored files; sorting by ``position`` gives the order in which they were written.
+    """
     ids = chunked_bpe.encoded(F.col("text"), queries.tokenizer_file("byte_bpe_50k.json"))
-    return (docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
+    return (docs.select("doc_id", "lang", "source", stored_position().alias("position"), ids.alias("token_ids"))
             .withColumn("n_tokens", chunked_bpe.token_count(F.col("token_ids"))))
 
 

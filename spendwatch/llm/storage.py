@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendwatch.session import new_work_dir
 
@@ -16,3 +17,14 @@ def stored_table(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_position() -> Column:
+    """Where a row stands in the Parquet files it is read from: ``part``, ``file``, ``row``.
+
+    Spark reads files by size, not in the order in which they were written;
+    sorting by this column restores that order.
+    """
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int")
+    return F.struct(part.alias("part"), name.alias("file"), F.col("_metadata.row_index").alias("row"))

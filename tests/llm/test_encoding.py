@@ -6,7 +6,9 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from spendwatch.llm import chunked_bpe, words
+from spendwatch.llm.storage import stored_table
 
 BYTE, WORD = (os.path.join(os.environ.get("TOKENIZER_DIR", ""), f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 
@@ -47,3 +49,12 @@ def test_round_trip_with_missing_texts(spark):
     ids = df.select("doc_id", chunked_bpe.encoded(df.text, BYTE).alias("ids"))
     back = {r.doc_id: r.t for r in ids.select("doc_id", chunked_bpe.decoded(ids.ids, BYTE).alias("t")).collect()}
     assert back == {i: t or "" for i, t in enumerate(texts)}
+
+
+def test_encoded_documents_keep_the_stored_order(spark):
+    """Later parts are larger, so that Spark reads them first."""
+    rows = [(i, "en", "a" if i % 3 else "b", f"{i} " * (1 + i * i // 50)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    stored = stored_table(docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id"), "ordered")
+    assert len(stored.inputFiles()) == 6
+    assert [r.doc_id for r in corpus_pipeline.encode(spark, stored, "").orderBy("position").collect()] == list(range(300))
