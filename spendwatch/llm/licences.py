@@ -49,7 +49,10 @@ SENTENCES = {
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
                     "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "library-warranty": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+                        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
+    "rights-reserved": "All rights reserved.",
 }
 
 #: Identifier sequences and the licence each stands for.
@@ -67,8 +70,28 @@ RULES = {
     ("gpl2-grant",): "GPL-2.0-or-later",
     ("mpl-header",): "MPL-2.0",
     ("unlicense",): "Unlicense",
+    ("rights-reserved",): "All rights reserved",
 }
 
+#: GNU licences: short name, full name and versions.
+GNU = [("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")), ("LGPL", "GNU Library General Public License", ("2.0",)),
+       ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",))]
+#: File headers of GNU licences, by what they allow.
+GNU_HEADERS = {
+    "or-later": "This {} is free software; you can redistribute it and/or modify it under the terms of the {} as published by the "
+                "Free Software Foundation; either version {} of the License, or (at your option) any later version.",
+    "only": "This {} is free software; you can redistribute it and/or modify it under the terms of the {} as published by the "
+            "Free Software Foundation; version {} of the License.",
+}
+for _short, _full, _versions in GNU:
+    for _version in _versions:
+        for _kind, _header in GNU_HEADERS.items():
+            for _what, _warranty in (("program", "gpl-warranty"), ("library", "library-warranty")):
+                _name = f"{_short.lower()}{_version}-{_kind}-{_what}"
+                if (_short, _kind, _what) != ("GPL", "or-later", "program") or _version == "1.0":
+                    SENTENCES[_name] = _header.format(_what, _full, _version.removesuffix(".0"))
+                    RULES[_name,] = RULES[_name, _warranty] = f"{_short}-{_version}-{_kind}"
+
 #: Names by which one-sentence notices call a licence.
 NAMES = {
     "MIT": ["MIT", "the MIT License"],
@@ -84,6 +107,16 @@ NAMES = {
 } | {f"CC-BY{kind}-4.0": [f"CC-BY{kind}-4.0", f"CC BY{kind} 4.0", f"a Creative Commons Attribution{name} 4.0 International License"]
      for kind, name in (("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives"),
                         ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivatives"))}
+for _short, _full, _versions in GNU:
+    for _version in _versions:
+        _number = _version.removesuffix(".0")
+        NAMES.setdefault(f"{_short}-{_version}", [f"{_short}-{_version}", f"the {_full}, version {_number}"])
+        NAMES[f"{_short}-{_version}-only"] = [f"{_short}-{_version}-only", f"the {_full}, version {_number} only"]
+        NAMES[f"{_short}-{_version}-or-later"] = [f"{_short}-{_version}-or-later", *(
+            f"the {_full}, version {_number} {later}" for later in ("or later", "or any later version", "or (at your option) any later version"))]
+NAMES |= {name: [name] for name in (f"{base}{part}-{kind}" for base in ("GFDL-1.1", "GFDL-1.2", "GFDL-1.3")
+                                    for part in ("", "-invariants", "-no-invariants") for kind in ("only", "or-later"))}
+NAMES |= {f"AGPL-1.0-{kind}": [f"AGPL-1.0-{kind}"] for kind in ("only", "or-later")}
 
 #: Wordings of one-sentence notices.
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}", "This work is licensed under {}",
@@ -91,7 +124,7 @@ NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "Av
            "SPDX-License-Identifier: {}"]
 
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
-CLOSED = re.compile(r"[\s\"')*]*(?:[.;:!?,|]|$)|[^\S\n]*\n")
+CLOSED = re.compile(r"[\s\"')*]*(?:[.;:!?,|\u2013\u2014]|--|$)|[\s\"')*]*\s-\s|[^\S\n]*\n")
 
 
 def words_of(sentence: str) -> tuple[str, ...]:
@@ -119,7 +152,7 @@ def known_sentences(text: str) -> list[tuple[int, str]]:
     """Position and identifier of every known sentence, in text order.
 
     A sentence begins at a line's or sentence's beginning and ends at a line's
-    end or at a punctuation mark. The longest one that fits counts.
+    end, at a punctuation mark or at a dash. The longest one that fits counts.
     """
     lower, found, end = text.replace("\u0130", "I").lower(), [], 0
     for opening in OPENING.finditer(lower):

@@ -153,3 +153,21 @@ def test_licence_texts_headers_and_notices(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     got = {r.doc_id: [x.licence for x in r.f] for r in df.select("doc_id", licences.licences(df.text).alias("f")).collect()}
     assert got == {i: e for i, (_, e) in enumerate(cases)}
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"), ("All rights reserved.", "All rights reserved"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), ("Released under the MIT License.", "MIT"),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("Copyright 2020 A. Author. All rights reserved.", "All rights reserved"),
+    ("This project is licensed under the MIT License - see the LICENSE file for details", "MIT"),
+    ("This project is licensed under the **MIT License** \u2014 see LICENSE", "MIT"),
+    *((f"# SPDX-License-Identifier: {x}-{k}", f"{x}-{k}") for k in ("only", "or-later")
+      for x in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-1.0", "AGPL-3.0", "GFDL-1.3")),
+    ("This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n"
+     " * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.\n"
+     " *\n * This library is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+     " * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", "LGPL-2.1-or-later"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0-or-later")])
+def test_common_notices_are_recognised(text, expected):
+    assert [x["licence"] for x in licences.find_licences(text)] == [expected]
