@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.llm import chunked_bpe, licences, lines, mixing, repeats, simhash, syncmers, token_files, vector_graph
+from spendwatch.llm import chunked_bpe, licences, lines, mixing, personal, repeats, simhash, syncmers, token_files, vector_graph
 from spendwatch.llm import toxicity as tox
+from spendwatch.llm.storage import stored_table
 from spendwatch.session import new_work_dir
 from spendwatch.sources.tables import read_table
 
@@ -104,3 +105,19 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
     cut = repeats.without_repeats(_documents(spark, data_dir, "doc_id", "text"))
     return cut.select("doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what plain patterns find, and all spans."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    proposed = stored_table(docs.select("doc_id", personal.proposals(F.col("text")).alias("spans")), "proposals")
+    found = proposed.select("doc_id", personal.train(proposed).accepted(F.col("spans")).alias("spans"))
+    sure = F.filter("spans", lambda s: s["sure"])
+    kinds = F.transform(sure, lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_written(sure).cast("binary"), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+
+
+def _written(spans):
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
