@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-from array import array
 from functools import cache
 
 #: White space as tokenizers' split patterns see it, as the inside of a character class.
@@ -14,6 +12,8 @@ WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACED = re.compile(f"[{SPACE}] ")
 LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 PLAIN = re.compile(f"([{LATIN}]+)([.,;:!?]*)")
+#: A comma or full stop that another mark precedes, with which it may form one word. In lower case, U+0130 ends in a mark.
+JOINED_MARK = re.compile(r"[.,] (?<=(?:[^\w\s]|[_\u0130])[.,] )")
 
 
 def load_tokenizer(path: str):
@@ -44,9 +44,9 @@ class WordEncoder(dict):
     are remembered, also from one task to the next of a worker.
 
     With a tokenizer that drops white space, lower-cases and ends a word where its
-    letters end (``folding``, found by trial), texts are cut at every space, and
-    words of Latin letters go straight to the merging step, which is three times
-    as fast as the whole tokenizer.
+    letters end (``folding``, found by trial), texts are cut at every space and
+    before commas and full stops, and words of Latin letters go straight to the
+    merging step, which is three times as fast as the whole tokenizer.
 
     Ids are packed as little-endian unsigned integers of ``width`` bytes: two where
     the vocabulary allows, else four.
@@ -57,28 +57,31 @@ class WordEncoder(dict):
         self.tokenizer = load_tokenizer(path)
         self.merge = self.tokenizer.model.tokenize
         self.words = words
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.code = "HI"[self.width // 4]
+        last = max(self.tokenizer.get_vocab().values())
+        self.width = 2 if last < 1 << 16 else 4
+        self.packed = [i.to_bytes(self.width, "little") for i in range(last + 1)]
         self.characters = byte_characters()
         trial = ["Ab", " aB", "Été", " Straße", "nÃo", "a "]
-        self.folding = [self._letters(w.strip().lower()) for w in trial] == [self._whole(w) for w in trial]
+        self.folding = ([self._letters(w.strip().lower()) for w in trial] == [self._whole(w) for w in trial]
+                        and self._whole("ab, é. 1, a") == self._whole("ab , é . 1 , a"))
 
     def _letters(self, word: str) -> bytes:
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.characters)
-        return self.pack([t.id for t in self.merge(word)])
+        packed = self.packed
+        return b"".join([packed[t.id] for t in self.merge(word)])
 
     def _whole(self, text: str) -> bytes:
         return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def pack(self, ids: list[int]) -> bytes:
-        packed = array(self.code, ids)
-        if sys.byteorder == "big":
-            packed.byteswap()
-        return packed.tobytes()
+        return b"".join(map(self.packed.__getitem__, ids))
 
     def __missing__(self, word: str) -> bytes:
-        if self.folding and (plain := PLAIN.fullmatch(word)):
+        if self.folding and word.isascii() and word.isalpha():
+            core = word.lower()
+            ids = self[core] if core != word else self._letters(word)
+        elif self.folding and (plain := PLAIN.fullmatch(word)):
             core, marks = plain.groups()
             core = core.lower()
             ids = self[core] if core != word else self._letters(word)
@@ -92,7 +95,10 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""
         if self.folding:
-            parts = text.replace("\n", " ").split(" ")
+            text = text.replace("\n", " ")
+            if not JOINED_MARK.search(text):
+                text = text.replace(", ", " , ").replace(". ", " . ")
+            parts = text.split(" ")
         elif SPACED.search(text):
             parts = WORDS.findall(text)
         else:
