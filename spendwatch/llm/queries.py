@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.llm import chunked_bpe, licences, lines, mixing, personal, repeats, simhash, syncmers, token_files, vector_graph
+from spendwatch.llm import chunked_bpe, licences, lines, mixing, personal, repeats, simhash, token_files, vector_graph
 from spendwatch.llm import toxicity as tox
 from spendwatch.llm.storage import stored_table
 from spendwatch.session import new_work_dir
@@ -85,11 +85,6 @@ def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, and its likeness to an edited version and to the next document."""
-    return syncmers.compare_with_edits(_documents(spark, data_dir, "doc_id", "text"))
-
-
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors."""
     return vector_graph.link_vectors(read_table(spark, data_dir, "embeddings"))

@@ -9,13 +9,11 @@ compared by the anchors they share at consistent positions.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 INNER = 4
@@ -61,15 +59,21 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def fingerprint(text: str) -> str:
     """Hexadecimal fingerprint: for each kept anchor eight digits of hash and four of position, by hash.
 
+    The different anchors with the smallest hashes are kept, each where it stands first.
     An empty text has an empty fingerprint.
     """
     if not text:
         return ""
     at, hashes = anchors(text.encode())
     kept = hashes.astype(np.uint64) << np.uint64(16) | (at // STEP % 65536).astype(np.uint64)
-    kept = np.sort(np.partition(kept, 4 * ANCHORS)[:4 * ANCHORS] if len(kept) > 4 * ANCHORS else kept)
-    _, first = np.unique(kept >> np.uint64(16), return_index=True)
-    return "".join([f"{x:012x}" for x in kept[first[:ANCHORS]].tolist()])
+    most, first = 4 * ANCHORS, []
+    while len(first) < ANCHORS:
+        least = np.sort(np.partition(kept, most)[:most] if len(kept) > most else kept)
+        _, first = np.unique(least >> np.uint64(16), return_index=True)
+        if len(least) == len(kept):
+            break
+        most *= 16
+    return "".join([f"{x:012x}" for x in least[first[:ANCHORS]].tolist()])
 
 
 def likeness(one: str, other: str) -> float:
@@ -102,56 +106,11 @@ def fingerprints(text: Column) -> Column:
     return arrow_udf(run, "string")(text)
 
 
-def _with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Documents dealt to ranges of their id, each range closed by a copy of the first document after it.
+def likenesses(one: Column, other: Column) -> Column:
+    """Column of the likeness of two fingerprints."""
 
-    Columns ``part``, ``closing``, ``doc_id``, ``text``. Only the ids at which
-    ranges begin reach the driver.
-    """
-    ids = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("key"), "doc_id", "text")
-    bounds = sorted({int(b) for b in ids.approxQuantile("key", [i / parts for i in range(parts)], 0.2 / parts)})
-    if not bounds:
-        return ids.select(F.lit(0).alias("part"), F.lit(False).alias("closing"), "doc_id", "text")
-    known = F.array(*map(F.lit, bounds[1:])) if len(bounds) > 1 else F.expr("cast(array() as array<bigint>)")
-    part = F.size(F.filter(known, lambda b: b <= F.col("key")))
-    first = ids.where(F.col("key").isin(bounds)).groupBy("key").agg(F.min("text").alias("text"))
-    before = F.when(F.col("key") == bounds[0], len(bounds) - 1).otherwise(part - 1)
-    closing = first.select(before.alias("part"), F.lit(True).alias("closing"), F.col("key").alias("doc_id"), "text")
-    return ids.select(part.alias("part"), F.lit(False).alias("closing"), "doc_id", "text").unionAll(closing)
-
-
-COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-            "near_edited double, near_next double")
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last = None
-    for batch in batches:
-        out = []
-        for part, closing, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            text = text or ""
-            own = fingerprint(text)
-            if last is not None and last[0] == part:
-                _, before, previous, print_ = last
-                half = len(previous) // 2
-                edited = previous[:len(previous) - half] + text[:half]
-                changed = fingerprint(edited)
-                out.append({"doc_id": before, "n_chars": len(previous), "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(),
-                            "fingerprint": print_, "edited_fingerprint": changed, "near_edited": likeness(print_, changed),
-                            "near_next": likeness(print_, own)})
-            last = None if closing else (part, doc_id, text, own)
-        yield pa.RecordBatch.from_pylist(out, pa.schema([
-            ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-            ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]))
-
-
-def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """How fingerprints respond to edits: every document against itself with its last half replaced by the
-    beginning of the next document, and against that next document (by ascending id, the first after the last).
-
-    ``docs`` has ``doc_id`` (long) and ``text``. Null texts are empty; rows
-    without an id come first; rows that share an id follow each other by text.
-    """
-    parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _with_next(docs, parts).repartition(parts, "part").sortWithinPartitions("part", "closing", "doc_id", "text")
-    return dealt.mapInArrow(_compare, COMPARED)
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for a, b in batches:
+            yield pa.array(map(likeness, a.to_pylist(), b.to_pylist()), pa.float64())
+
+    return arrow_udf(run, "double")(one, other)

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendwatch.llm import licences, syncmers, token_files, vector_graph, words
 from spendwatch.session import new_work_dir
@@ -84,19 +85,20 @@ def test_anchors_do_not_depend_on_pieces(monkeypatch):
     assert all((a == b).all() for a, b in zip(whole, syncmers.anchors(data)))
 
 
-def test_every_document_meets_the_next_one(spark):
-    rng = random.Random(5)
-    texts = [None, "", "x", *(prose(rng, rng.randrange(60)) for _ in range(60))]
-    df = spark.createDataFrame([(7 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
-    texts = [t or "" for t in texts]
-    expected = {7 * i: syncmers.fingerprint(a[:len(a) - len(a) // 2] + b[:len(a) // 2])
-                for i, (a, b) in enumerate(zip(texts, texts[1:] + texts[:1]))}
-    for parts in (1, 7, 200):
-        got = syncmers.compare_with_edits(df, parts).collect()
-        assert len(got) == len(texts) and {r.doc_id: r.edited_fingerprint for r in got} == expected
-    one = syncmers.compare_with_edits(df.where("doc_id = 21")).collect()
-    assert [(r.doc_id, r.near_next) for r in one] == [(21, 1.0)]
-    assert syncmers.compare_with_edits(df.limit(0)).count() == 0
+def test_repeated_lines_leave_room_for_other_anchors():
+    rng = random.Random(6)
+    text = prose(rng, 3000) + "\n" + "the same line over and over again\n" * 1000
+    kept = syncmers.fingerprint(text)
+    _, hashes = syncmers.anchors(text.encode())
+    assert [int(kept[i:i + 8], 16) for i in range(0, len(kept), 12)] == sorted(set(hashes.tolist()))[:64]
+
+
+def test_fingerprint_columns(spark):
+    rng = random.Random(7)
+    texts = [None, "", "x", *(prose(rng, rng.randrange(60)) for _ in range(20))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", syncmers.fingerprints(F.col("text")).alias("f"))
+    for r in rows.select("*", syncmers.likenesses(F.col("f"), F.lit(syncmers.fingerprint("x"))).alias("l")).collect():
+        assert r.f == syncmers.fingerprint(r.text or "") and r.l == syncmers.likeness(r.f, syncmers.fingerprint("x"))
 
 
 def test_vector_links_equal_brute_force(spark):
