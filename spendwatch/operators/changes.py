@@ -42,13 +42,20 @@ def latest_by_offset(events: DataFrame, key: str = "id", columns: Sequence[str]
     not null and the delete rows; the highest-ordered candidate gives the value,
     and a delete candidate gives null.
     """
+    return folded_state(events, key, columns, order, op, ignore_nulls).where(~F.col("deleted")).drop(order, "deleted")
+
+
+def folded_state(events: DataFrame, key: str = "id", columns: Sequence[str] = STATE_COLUMNS, order: str = "seq",
+                 op: str = "op", ignore_nulls: bool = True) -> DataFrame:
+    """The state of every key after its last event: ``order`` of that event, whether it is ``deleted``, and the columns.
+
+    Values are those of :func:`latest_by_offset`; a deleted key has none.
+    """
     d = _is_delete(op)
     aggs = [F.max_by(F.when(~d, F.col(c)), F.when(d | F.col(c).isNotNull() | F.lit(not ignore_nulls), F.col(order))).alias(c)
             for c in columns]
-    aggs += [F.max(order).alias("__last"), F.max(F.when(d, F.col(order))).alias("__last_delete")]
-    state = events.groupBy(key).agg(*aggs)
-    alive = F.col("__last_delete").isNull() | (F.col("__last_delete") < F.col("__last"))
-    return state.where(alive).drop("__last", "__last_delete")
+    state = events.groupBy(key).agg(*aggs, F.max(order).alias(order), F.max(F.when(d, F.col(order))).alias("__last_delete"))
+    return state.withColumn("deleted", F.col("__last_delete").eqNullSafe(F.col(order))).drop("__last_delete")
 
 
 def current_customers(events: DataFrame, ignore_nulls: bool = True) -> DataFrame:
@@ -86,19 +93,20 @@ def customers_as_of(events: DataFrame, at) -> DataFrame:
     return current_customers(qualifying)
 
 
-def customer_versions(events: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:
+def customer_versions(events: DataFrame, bucket_width: int = SEQ_BUCKET, within: Sequence[str] = ()) -> DataFrame:
     """The state of each customer after every event, in log order.
 
     The event's ``op`` is kept. A delete row has ``deleted`` true and null values. Other rows carry, per
-    column, the last non-null value since the key's last delete.
+    column, the last non-null value since the key's last delete. Events that differ in the columns ``within``
+    belong to separate histories.
     """
     d = _is_delete("op")
     cand = {f"__s_{c}": F.when(d | F.col(c).isNotNull(), F.struct(F.when(~d, F.col(c)).alias("v")))
             for c in STATE_COLUMNS}
-    rows = events.select("seq", "change_ts", "op", F.col("id").alias("customer_id"),
+    rows = events.select("seq", "change_ts", "op", F.col("id").alias("customer_id"), *within,
                          number_bucket("seq", bucket_width).alias("__bucket"),
                          *[v.alias(k) for k, v in cand.items()])
-    filled = carry_scan(rows, ["customer_id"], "__bucket", ["seq"], list(cand), how="last")
+    filled = carry_scan(rows, ["customer_id", *within], "__bucket", ["seq"], list(cand), how="last")
     return filled.select("seq", "change_ts", "customer_id", "op", d.alias("deleted"),
                          *[F.col(f"__s_{c}")["v"].alias(c) for c in STATE_COLUMNS])
 
@@ -180,7 +188,7 @@ def newest_by_key(events: DataFrame, key: str = "id") -> DataFrame:
 
 
 __all__ = [
-    "STATE_COLUMNS", "latest_by_offset", "current_customers", "cleared_values", "customers_as_of", "customer_versions",
+    "STATE_COLUMNS", "latest_by_offset", "current_customers", "folded_state", "cleared_values", "customers_as_of", "customer_versions",
     "validity_ranges", "compact_topics", "merge_changes", "threshold_bump", "rows_with_first_name",
     "newest_by_key",
 ]

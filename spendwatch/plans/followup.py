@@ -77,7 +77,8 @@ def queue_dead_letters(msgs: DataFrame, changes: DataFrame) -> DataFrame:
     messages = stored(dated_messages(msgs))
     marked = fraud.late_marked(messages.where(F.col("reason").isNull()).drop("reason"))
     on_time = marked.where(~F.col("late")).select(*fraud.TRANSACTION_COLUMNS, "delivery_tag", "received_at", "body")
-    dropped = fraud.dropped_rows(fraud.enrich_at_time(on_time, holder_rows(changes), keep_unmatched=True), changes)
+    dropped = fraud.dropped_rows(fraud.enrich_at_time(on_time, holder_rows(changes), keep_unmatched=True),
+                                 fraud.captured_customers(changes))
     kept = ["delivery_tag", "received_at", "body", "reason"]
     left_out = (messages.where(F.col("reason").isNotNull()).select(*kept)
                 .unionByName(marked.where("late").withColumn("reason", F.lit("late")).select(*kept))

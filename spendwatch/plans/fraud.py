@@ -67,8 +67,13 @@ def enrich_at_time(txns: DataFrame, events: DataFrame, keep_unmatched: bool = Fa
     matches. Adds ``customer_id`` and a ``version`` struct (``deleted`` plus the
     state columns); a change at the same instant as the transaction counts.
     """
+    return enrich_with_versions(txns, versions_in_force(events), keep_unmatched)
+
+
+def enrich_with_versions(txns: DataFrame, versions: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """:func:`enrich_at_time` from customer versions with ``valid_from``."""
     keyed = txns.withColumn("customer_id", whole_number_key("userid"))
-    return asof_join(keyed, versions_in_force(events), "customer_id", "event_ts", "customer_id",
+    return asof_join(keyed, versions, "customer_id", "event_ts", "customer_id",
                      F.col("valid_from"), "seq", ["deleted", *STATE_COLUMNS], keep_unmatched=keep_unmatched)
 
 
@@ -93,10 +98,13 @@ def enriched_rows(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         F.col("version.email").alias("email"), "customer_id", "event_ts", *extra)
 
 
-def dropped_rows(joined: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of ``enrich_at_time`` that are not enriched, each with one reason."""
+def dropped_rows(joined: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows of ``enrich_at_time`` that are not enriched, each with one reason.
+
+    ``customers`` has the ids (``customer_id``) of all customers that were ever captured.
+    """
     dropped = joined.where(F.col("version").isNull() | F.col("version.deleted"))
-    known = holder_rows(changes).select(F.col("id").alias("customer_id")).distinct().withColumn("__known", F.lit(True))
+    known = customers.select("customer_id").distinct().withColumn("__known", F.lit(True))
     reason = (F.when(F.col("customer_id").isNull(), F.lit("fractional_userid"))
               .when(F.col("version").isNotNull(), F.lit("deleted"))
               .when(F.col("__known").isNull(), F.lit("unknown_customer"))
@@ -104,10 +112,15 @@ def dropped_rows(joined: DataFrame, changes: DataFrame) -> DataFrame:
     return dropped.join(known, on="customer_id", how="left").withColumn("reason", reason).drop("__known", "version")
 
 
+def captured_customers(changes: DataFrame) -> DataFrame:
+    """The ids of all customers in the change log, as ``customer_id``."""
+    return holder_rows(changes).select(F.col("id").alias("customer_id"))
+
+
 def unmatched_queue_transactions(msgs: DataFrame, changes: DataFrame) -> DataFrame:
     """Valid queued transactions that enrichment drops, each with one reason."""
     txns = queue_transactions(msgs).select(*TRANSACTION_COLUMNS, "delivery_tag", "received_at")
-    dropped = dropped_rows(enrich_at_time(txns, holder_rows(changes), keep_unmatched=True), changes)
+    dropped = dropped_rows(enrich_at_time(txns, holder_rows(changes), keep_unmatched=True), captured_customers(changes))
     return dropped.select("delivery_tag", "received_at", "userid", "transaction_timestamp", "amount", "reason")
 
 

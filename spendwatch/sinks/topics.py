@@ -17,15 +17,13 @@ from spendwatch.sinks.documents import BATCH_COLUMN, path_exists, write_batch
 def write_topics(df: DataFrame, path: str, topic_col: str = "topic", batch_id: int | None = None) -> None:
     """Write records in one folder per topic.
 
-    With ``batch_id`` the write replaces an earlier write of the same batch,
-    so a rerun after a failure writes no record twice.
+    With ``batch_id`` these folders lie in one of the batch, and the write
+    replaces an earlier one of the same batch, also for topics without records now.
     """
     if batch_id is None:
         df.write.mode("append").partitionBy(topic_col).parquet(path)
     else:
-        (df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(topic_col, BATCH_COLUMN).parquet(path))
+        write_batch(df, path, batch_id, by=topic_col)
 
 
 def write_hashed(df: DataFrame, path: str, key_col: str, partitions: int) -> None:
@@ -41,9 +39,12 @@ def record_progress(spark: SparkSession, path: str, batch_id: int, **values) ->
     write_batch(spark.range(1).select(*cols), path, batch_id)
 
 
-def last_progress(spark: SparkSession, path: str) -> dict | None:
-    """Progress values of the last completed batch, or None before the first."""
+def last_progress(spark: SparkSession, path: str, before: int | None = None) -> dict | None:
+    """Progress values of the last completed batch (before a given one), or None before the first."""
     if not path_exists(spark, path):
         return None
-    rows = spark.read.parquet(path).orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect()
+    stored = spark.read.parquet(path)
+    if before is not None:
+        stored = stored.where(F.col(BATCH_COLUMN) < before)
+    rows = stored.orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect()
     return rows[0].asDict() if rows else None

@@ -7,9 +7,8 @@ so a replayed micro-batch recomputes exactly what it wrote before. Waiting
 transactions and open groups live in two folders that batches write in turn,
 so their stored size follows what is waiting and open.
 
-1. change events of the customer table join the kept log ``log/`` (events
-   already there are not added again); the log is kept whole, because a
-   transaction may arrive any time after it happened;
+1. change events of the customer table join the stored history, which is cut
+   by time, because a transaction may arrive any time after it happened;
 2. new queued transactions are validated; each is late when its window end
    plus the lateness bound is at or before the largest event time among valid
    transactions that arrived before it (exact per row, carried across batches
@@ -18,7 +17,7 @@ so their stored size follows what is waiting and open.
    their event time (``max_change`` > event time), because an emitted row is
    never revised; the log is taken to be in commit order;
 4. released transactions are enriched with the customer state at their time
-   (as-of join over the stored log) and appended to ``enriched/``; dropped
+   (as-of join with the periods of the history that they fall in) and appended to ``enriched/``; dropped
    ones go to ``rejects/`` with the reason;
 5. alert groups keep running exact-cent totals of on-time rows in ``groups/``; a group that
    starts passing or changes totals is upserted in the keyed collection
@@ -36,7 +35,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.functions.columns import exceeds_threshold, format_window_start
+from spendwatch.functions.columns import exceeds_threshold, format_window_start, whole_number_key
 from spendwatch.operators.windows import GRACE_SECONDS, late_flag, tumble, watermark_before
 from spendwatch.plans import fraud
 from spendwatch.sinks import documents
@@ -44,6 +43,7 @@ from spendwatch.sinks.documents import BATCH_COLUMN
 from spendwatch.sources import cdc
 from spendwatch.sources.queue import ARRIVAL_ORDER, queue_transactions
 from spendwatch.sources.tables import HOLDER_CHANGES_SCHEMA, QUEUE_MSGS_SCHEMA
+from spendwatch.streaming.history import CustomerHistory
 
 PENDING_COLUMNS = ["delivery_tag", "queue_name", "received_at", "redelivered", "body", "userid",
                    "transaction_timestamp", "event_ts", "amount", "ip_address", "transaction_id",
@@ -53,6 +53,8 @@ PENDING_SCHEMA = (
     "userid double, transaction_timestamp string, event_ts timestamp, amount double, ip_address string, "
     "transaction_id int, credit_card_number string, late boolean")
 
+VERSION = "struct<deleted boolean, first_name string, last_name string, email string, avg_credit_spend double>"
+
 
 def _struct_fields(ddl: str) -> str:
     parts = []
@@ -122,13 +124,6 @@ class QueueAlertJob:
         """Batch numbers are consecutive, so a batch never replaces the state it starts from."""
         return f"{self._path(name)}-{int(batch_id) % 2}"
 
-    def _log(self, prev_batch) -> DataFrame:
-        """Change events of all completed batches; each batch stores only the events it added."""
-        if prev_batch is None:
-            return self.spark.createDataFrame([], HOLDER_CHANGES_SCHEMA)
-        stored = documents.read_or_empty(self.spark, self._path("log"), HOLDER_CHANGES_SCHEMA + ", batch long")
-        return stored.where(F.col(BATCH_COLUMN) <= F.lit(int(prev_batch))).drop(BATCH_COLUMN)
-
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         """Handle one micro-batch, with shuffles sized to the cluster's task
         slots (one wave of tasks) rather than the session default."""
@@ -147,9 +142,9 @@ class QueueAlertJob:
 
         changes = cdc.table_filter(batch.where(F.col("c").isNotNull()).select("c.*"), cdc.HOLDER_TABLE_PATTERN)
         max_change = _later(prev["max_change"], changes.agg(F.max("change_ts")).first()[0])
-        kept_log = self._log(prev[BATCH_COLUMN])
-        arrived = cdc.distinct_events(changes).join(kept_log.select("seq"), on="seq", how="left_anti")
-        log = kept_log.unionByName(arrived)
+        history = CustomerHistory(spark, self._path("history"), batch_id)
+        if not changes.isEmpty():
+            history.add(changes)
 
         msgs = batch.where(F.col("q").isNotNull()).select("q.*")
         txns = tumble(queue_transactions(msgs), "event_ts")
@@ -162,8 +157,6 @@ class QueueAlertJob:
 
         pending = self._state("pending", prev[BATCH_COLUMN], PENDING_SCHEMA).unionByName(
             marked.select(*PENDING_COLUMNS)).persist()
-        log = log.persist()
-        documents.write_batch(arrived, self._path("log"), batch_id)
 
         if final:
             ready, waiting = pending, pending.where(F.lit(False))
@@ -174,12 +167,17 @@ class QueueAlertJob:
             ready, waiting = pending.where(F.col("event_ts") < h), pending.where(F.col("event_ts") >= h)
         waiting.write.mode("overwrite").parquet(self._state_path("pending", batch_id))
 
-        joined = fraud.enrich_at_time(ready.select(*fraud.TRANSACTION_COLUMNS, *fraud.LANDING_COLUMNS, "late"), log,
-                                      keep_unmatched=True).persist()
+        ready = ready.select(*fraud.TRANSACTION_COLUMNS, *fraud.LANDING_COLUMNS, "late")
+        customers = ready.select(whole_number_key("userid").alias("customer_id")).where("customer_id is not null")
+        if ready.isEmpty():
+            joined = ready.select("*", F.lit(None).cast("long").alias("customer_id"), F.lit(None).cast(VERSION).alias("version"))
+        else:
+            joined = fraud.enrich_with_versions(ready, history.versions(customers, ready.select("event_ts")), keep_unmatched=True)
+        joined = joined.persist()
         enriched = fraud.enriched_rows(joined, [*fraud.LANDING_COLUMNS, "late"])
         documents.write_batch(enriched.drop("late"), self._path("enriched"), batch_id)
         late = marked.where("late").select("delivery_tag", "received_at", "body", F.lit("late").alias("reason"))
-        dropped = fraud.dropped_rows(joined, log).select("delivery_tag", "received_at", "body", "reason")
+        dropped = fraud.dropped_rows(joined, history.known(customers)).select("delivery_tag", "received_at", "body", "reason")
         documents.write_batch(late.unionByName(dropped), self._path("rejects"), batch_id)
 
         self._update_alerts(enriched.where(~F.col("late")), batch_id, prev[BATCH_COLUMN], max_event, max_change, final)
@@ -189,7 +187,6 @@ class QueueAlertJob:
             self._path("_progress"), batch_id)
         joined.unpersist()
         pending.unpersist()
-        log.unpersist()
         marked.unpersist()
         batch.unpersist()
 
