@@ -224,6 +224,7 @@ class QueueAlertJob:
             documents.keyed_id(self.doc_key).alias("_id"), (~F.col("__now")).alias("_deleted"), *self.doc_key,
             (F.col("total_cents").cast("double") / F.lit(100.0)).alias("total_credit_spend"), "avg_credit_spend")
         documents.write_keyed_changes(docs, self._path("alerts"), batch_id)
+        documents.compact_regularly(self.spark, self._path("alerts"), batch_id)
         state = merged.select(*self.state_key, "total_cents", "avg_credit_spend")
         if not final and max_event is not None and max_change is not None:
             bound = F.col("window_end") + F.make_interval(secs=F.lit(self.grace))
