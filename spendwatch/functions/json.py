@@ -5,7 +5,9 @@ the text is not one JSON object, and each value keeps its JSON type, which
 ``schema_of_variant`` names (``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``,
 ``STRING``, ``BOOLEAN``, ``VOID`` for JSON null, ``OBJECT<...>``, ...).
 ``from_json`` alone is not a validator: it would read a number into a string
-field. Duplicate keys do not fail the parse.
+field. Repeated member names do not fail the parse, provided the session setting
+``spark.sql.variant.allowDuplicateKeys`` is on for those inside other members
+(see ``spendwatch.session``).
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
-# A JSON object's text starts with "{" and ends with "}", blanks aside.
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*\z"
 # Quotes other than double ones and NaN or Infinity are not JSON.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,13 +28,14 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: Column) -> Column:
     """The JSON object in ``text`` as ``map<string, variant>``; null when not exactly one object.
 
-    The parser stops after the first value. The text is therefore parsed as the
-    first element of an array that an empty object closes: text with a second
-    value in it gives another number of elements, or none.
+    The parser stops after the first value. The text is therefore parsed as the first of two elements of an array, the
+    second being an object whose only member is named by the text's own SHA-256, which no text can contain: anything
+    after the first value moves or replaces that object.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{OBJECT_SCHEMA}>", _STRICT)
-    single = F.filter(F.array(listed), lambda values: F.size(values) == 2)
-    return F.when(text.rlike(_OBJECT_TEXT), F.get(F.get(single, F.lit(0)), F.lit(0)))
+    mark = F.sha2(text.cast("binary"), 256)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]')), f"array<{OBJECT_SCHEMA}>", _STRICT)
+    single = F.filter(F.array(listed), lambda values: (F.size(values) == 2) & F.map_contains_key(F.get(values, F.lit(1)), mark))
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def field(obj: Column, name: str, ignore_case: bool = False) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendwatch.functions.columns import DOB_MASK, full_name, mask_fields, numeric_best_fit
 from spendwatch.operators import changes as ch
-from spendwatch.session import use_utc
+from spendwatch.session import use_job_settings
 from spendwatch.sources import cdc
 from spendwatch.sources.tables import read_table
 
@@ -24,7 +24,7 @@ HOLDER_SCHEMA_ID = 300001
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    use_utc(spark)
+    use_job_settings(spark)
     return [read_table(spark, data_dir, n) for n in names]
 
 

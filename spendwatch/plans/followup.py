@@ -11,7 +11,7 @@ from spendwatch.functions.columns import cents, exceeds_threshold, full_name
 from spendwatch.operators import changes as ch
 from spendwatch.operators.windows import tumble
 from spendwatch.plans import fraud
-from spendwatch.session import stored, use_utc
+from spendwatch.session import stored, use_job_settings
 from spendwatch.sources.cdc import holder_rows
 from spendwatch.sources.queue import dated_messages, queue_transactions
 from spendwatch.sources.tables import read_table
@@ -19,7 +19,7 @@ from spendwatch.sources.topic import transaction_topic_intake
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    use_utc(spark)
+    use_job_settings(spark)
     return [read_table(spark, data_dir, n) for n in names]
 
 

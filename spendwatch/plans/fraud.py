@@ -28,7 +28,7 @@ from spendwatch.operators.changes import STATE_COLUMNS, customer_versions, newes
 from spendwatch.operators.scan import global_row_number, time_bucket
 from spendwatch.operators.windows import (GRACE_SECONDS, alert_changes, late_flag, over_threshold,
                                           tumble, watermark_before, window_bounds, window_spend)
-from spendwatch.session import use_utc
+from spendwatch.session import use_job_settings
 from spendwatch.sinks.documents import keyed_id
 from spendwatch.sources.cdc import holder_events, holder_rows
 from spendwatch.sources.queue import ARRIVAL_BUCKET_SECONDS, ARRIVAL_ORDER, queue_transactions
@@ -47,7 +47,7 @@ ALERT_F_COLUMNS = ["window_start", "window_end", *ALERT_F_GROUP, "total_credit_s
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    use_utc(spark)
+    use_job_settings(spark)
     return [read_table(spark, data_dir, n) for n in names]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions.columns import whole_number_key
 from spendwatch.operators.windows import late_flag, tumble, watermark_before
-from spendwatch.session import use_utc
+from spendwatch.session import use_job_settings
 from spendwatch.sources import cdc, queue, topic
 from spendwatch.sources.tables import read_table
 
@@ -15,7 +15,7 @@ LATE_GRACE_SECONDS = 24 * 3600
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    use_utc(spark)
+    use_job_settings(spark)
     return [read_table(spark, data_dir, n) for n in names]
 
 

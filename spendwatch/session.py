@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+def use_job_settings(spark: SparkSession) -> SparkSession:
+    """Pin the session settings that results depend on.
 
     Window bounds, timestamp parsing and text rendering of times all follow the
-    session zone; every job treats times as UTC.
+    session zone; every job treats times as UTC. JSON objects may repeat a
+    member name; the last one counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -15,26 +15,19 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions import json as J
 from spendwatch.functions.columns import cast_timestamp_seconds, computed_once
+from spendwatch.functions.contracts import Schema, first_failure, has_type, meets, members, merged_columns
 
-# Registered transaction schemas: field -> JSON type. 210002 adds ip_address.
-TRANSACTION_SCHEMAS: dict[int, dict[str, str]] = {
-    210001: {"user_id": "integer", "transaction_timestamp": "string", "amount": "number",
-             "transaction_id": "string", "credit_card_number": "string"},
-    210002: {"user_id": "integer", "transaction_timestamp": "string", "amount": "number",
-             "transaction_id": "string", "credit_card_number": "string", "ip_address": "string"},
+CARD_PATTERN = "^[0-9]{16}$"
+_TRANSACTION_MEMBERS: dict[str, Schema] = {
+    "user_id": {"type": "integer"}, "transaction_timestamp": {"type": "string"}, "amount": {"type": "number"},
+    "ip_address": {"type": "string"}, "transaction_id": {"type": "string"},
+    "credit_card_number": {"type": "string", "pattern": CARD_PATTERN},
+}
+#: Registered transaction schemas by id. 210002 adds ip_address.
+TRANSACTION_SCHEMAS: dict[int, Schema] = {
+    210001: {"type": "object", "properties": {n: r for n, r in _TRANSACTION_MEMBERS.items() if n != "ip_address"}},
+    210002: {"type": "object", "properties": _TRANSACTION_MEMBERS},
 }
-
-# Merged columns of all schema versions, with their Spark types.
-MERGED_COLUMNS = [
-    ("user_id", "bigint"), ("transaction_timestamp", "string"), ("amount", "double"),
-    ("ip_address", "string"), ("transaction_id", "string"), ("credit_card_number", "string"),
-]
-
-# Field order in which the producer's contract reports the first failure.
-CONTRACT_ORDER = ["user_id", "transaction_timestamp", "amount", "ip_address", "transaction_id",
-                  "credit_card_number"]
-
-CARD_PATTERN = r"^[0-9]{16}\z"
 
 
 def topic_scan(records: DataFrame, start: str | Mapping[int, int] = "earliest") -> DataFrame:
@@ -62,8 +55,8 @@ def _frame_parts(value: Column) -> dict[str, Column]:
     return {"framed": framed, "schema_id": schema_id, "text": F.when(text_ok, text)}
 
 
-def decode_framed(records: DataFrame, schemas: Mapping[int, Mapping[str, str]] = TRANSACTION_SCHEMAS) -> DataFrame:
-    """Frame, schema id and parsed object of each record, plus per-field checks.
+def decode_framed(records: DataFrame, schemas: Mapping[int, Schema] = TRANSACTION_SCHEMAS) -> DataFrame:
+    """Frame, schema id and parsed object of each record, plus per-field checks, by the JSON Schemas given.
 
     Adds ``schema_id`` (int or null), ``__stage`` (first failing decoding stage
     or null) and, per merged column, ``__val_<f>`` (the typed value when present
@@ -80,17 +73,18 @@ def decode_framed(records: DataFrame, schemas: Mapping[int, Mapping[str, str]] =
              .when(~known, F.lit("unknown_schema"))
              .when(F.col("__obj").isNull(), F.lit("not_json")))
     df = df.withColumn("__stage", stage)
-    df = J.with_fields(df, "__obj", [n for n, _ in MERGED_COLUMNS])
+    merged = merged_columns(schemas)
+    df = J.with_fields(df, "__obj", list(merged))
     cols = {}
-    for name, sql_type in MERGED_COLUMNS:
+    for name, sql_type in merged.items():
         t = F.col(f"__t_{name}")
         in_schema = F.lit(False)
         kind_ok = F.lit(False)
-        for sid, fields in schemas.items():
-            if name in fields:
+        for sid, schema in schemas.items():
+            if name in (rules := members(schema)):
                 here = F.col("schema_id") == F.lit(int(sid))
                 in_schema = in_schema | here
-                kind_ok = kind_ok | (here & J.type_is(t, fields[name]))
+                kind_ok = kind_ok | (here & has_type(F.col(f"__v_{name}"), t, rules[name]))
         typed = J.as_type(F.col(f"__v_{name}"), sql_type)
         good = F.coalesce(in_schema & kind_ok & typed.isNotNull(), F.lit(False))
         cols[f"__val_{name}"] = F.when(good, typed)
@@ -98,16 +92,34 @@ def decode_framed(records: DataFrame, schemas: Mapping[int, Mapping[str, str]] =
     return df.withColumns(cols)
 
 
-def framed_json_decode(records: DataFrame) -> DataFrame:
-    """One row per record: schema id, ok flag and the merged typed columns."""
-    d = decode_framed(records)
+def framed_json_decode(records: DataFrame, schemas: Mapping[int, Schema] = TRANSACTION_SCHEMAS) -> DataFrame:
+    """One row per record: schema id, ok flag and the merged typed columns of all schemas."""
+    d = decode_framed(records, schemas)
     ok = F.col("__stage").isNull()
     return computed_once(d.select("partition", "offset", "schema_id", ok.alias("ok"),
-                                  *[F.when(ok, F.col(f"__val_{n}")).alias(n) for n, _ in MERGED_COLUMNS]))
+                                  *[F.when(ok, F.col(f"__val_{n}")).alias(n) for n in merged_columns(schemas)]))
 
 
-def transaction_contract_check(records: DataFrame) -> DataFrame:
-    """Check each payload against the producer's JSON contract.
+def typed_records(records: DataFrame, schemas: Mapping[int, Schema], key: str) -> DataFrame:
+    """A keyed change topic as a typed table, each record checked against the schema that it names.
+
+    Columns: ``offset``, ``schema_id``, ``deleted`` (a null value), ``failed``, then the merged members in lower case.
+    ``failed`` is the first member that breaks its schema, or ``$`` when the value is no JSON object framed with a
+    known schema. Deleted and failed records carry the member ``key`` only, read from the record's key.
+    """
+    d = decode_framed(records, schemas)
+    merged = merged_columns(schemas)
+    wrong = [F.when(F.col("schema_id") == int(i), first_failure(schema, merged)) for i, schema in schemas.items()]
+    failed = F.when(F.col("value").isNotNull(), F.when(F.col("__stage").isNotNull(), F.lit("$")).otherwise(F.coalesce(*wrong, F.lit(None).cast("string"))))
+    d = d.withColumn("failed", failed)
+    good = F.col("value").isNotNull() & F.col("failed").isNull()
+    named = F.col("key").cast("string").try_cast(merged[key])
+    values = [(named if n == key else F.when(good, F.col(f"__val_{n}"))).alias(n.lower()) for n in merged]
+    return computed_once(d.select("offset", "schema_id", F.col("value").isNull().alias("deleted"), "failed", *values, "value"))
+
+
+def transaction_contract_check(records: DataFrame, contract: Schema = TRANSACTION_SCHEMAS[210002]) -> DataFrame:
+    """Check each payload against the producer's contract, a JSON Schema.
 
     The payload is the value after its 5-byte frame when it starts with byte 0,
     else the whole value. No field is required, other fields are allowed, JSON
@@ -120,15 +132,8 @@ def transaction_contract_check(records: DataFrame) -> DataFrame:
     payload = F.when(zero_first, F.substring(v, 6, 1 << 30)).otherwise(v).cast("string")
     df = records.withColumn("__payload", payload)
     df = df.withColumn("__obj", J.parse_object(F.when(F.is_valid_utf8(F.col("__payload")), F.col("__payload"))))
-    df = J.with_fields(df, "__obj", CONTRACT_ORDER)
-    contract = TRANSACTION_SCHEMAS[210002]
-    failed = F.when(v.isNull() | F.col("__obj").isNull(), F.lit("$"))
-    for name in CONTRACT_ORDER:
-        t = F.col(f"__t_{name}")
-        good = J.type_is(t, contract[name])
-        if name == "credit_card_number":
-            good = good & J.as_type(F.col(f"__v_{name}"), "string").rlike(CARD_PATTERN)
-        failed = failed.when(t.isNotNull() & ~F.coalesce(good, F.lit(False)), F.lit(name))
+    df = J.with_fields(df, "__obj", list(members(contract)))
+    failed = F.when(v.isNull() | F.col("__obj").isNull(), F.lit("$")).otherwise(first_failure(contract))
     checked = df.withColumn("failed", failed)
     return computed_once(checked.select("partition", "offset", F.col("failed").isNull().alias("valid"), "failed"))
 
@@ -143,10 +148,10 @@ def transaction_topic_intake(records: DataFrame) -> DataFrame:
     """
     d = decode_framed(records)
     bad_type = F.lit(False)
-    for name, _ in MERGED_COLUMNS:
+    for name in _TRANSACTION_MEMBERS:
         bad_type = bad_type | F.col(f"__bad_{name}")
-    card = F.col("__val_credit_card_number")
-    bad_card = card.isNotNull() & ~card.rlike(CARD_PATTERN)
+    card = "credit_card_number"
+    bad_card = F.col(f"__val_{card}").isNotNull() & ~meets(F.col(f"__v_{card}"), F.col(f"__t_{card}"), _TRANSACTION_MEMBERS[card])
     d = d.withColumn("__event_ts", cast_timestamp_seconds(F.col("__val_transaction_timestamp")))
     reason = (F.when(F.col("__stage").isNotNull(), F.col("__stage"))
               .when(bad_type, F.lit("bad_type"))
