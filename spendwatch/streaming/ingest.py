@@ -1,6 +1,6 @@
 """Queue messages copied into an append-only topic, as a continuous query.
 
-Each micro-batch's distinct deliveries are numbered after the last recorded
+Each micro-batch's new deliveries are numbered after the last recorded
 offset in arrival order (received_at, delivery_tag, body) and written as the
 batch's own partition of the topic folder; the next offset is recorded with
 the batch. A replayed micro-batch rewrites the same records under the same
@@ -16,6 +16,7 @@ from spendwatch.operators.scan import global_row_number, time_bucket
 from spendwatch.sinks import documents
 from spendwatch.sinks.documents import BATCH_COLUMN
 from spendwatch.sources.queue import ARRIVAL_BUCKET_SECONDS, ARRIVAL_ORDER
+from spendwatch.streaming.deliveries import new_deliveries
 
 
 class QueueIngestJob:
@@ -34,7 +35,7 @@ class QueueIngestJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         start = self._next_offset(batch_id)
-        rows = batch.withColumn("__bucket", time_bucket("received_at", ARRIVAL_BUCKET_SECONDS))
+        rows = new_deliveries(batch, batch_id, f"{self.dir}/_seen").withColumn("__bucket", time_bucket("received_at", ARRIVAL_BUCKET_SECONDS))
         ranked = global_row_number(rows, "__bucket", ARRIVAL_ORDER + ["queue_name", "redelivered"], "__rank")
         records = ranked.select(F.col("queue_name").alias("topic"), (F.col("__rank") + F.lit(start)).alias("offset"),
                                 F.encode("body", "UTF-8").alias("value"), F.col("received_at").alias("timestamp"),
@@ -49,7 +50,7 @@ class QueueIngestJob:
         return self.spark.read.parquet(f"{self.dir}/records").drop(BATCH_COLUMN)
 
 
-def start_queue_ingest(deliveries: DataFrame, job: QueueIngestJob, checkpoint: str, available_now: bool = True):
-    writer = deliveries.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
+def start_queue_ingest(queue: DataFrame, job: QueueIngestJob, checkpoint: str, available_now: bool = True):
+    writer = queue.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -43,6 +43,7 @@ from spendwatch.sinks.documents import BATCH_COLUMN
 from spendwatch.sources import cdc
 from spendwatch.sources.queue import ARRIVAL_ORDER, queue_transactions
 from spendwatch.sources.tables import HOLDER_CHANGES_SCHEMA, QUEUE_MSGS_SCHEMA
+from spendwatch.streaming.deliveries import new_deliveries
 from spendwatch.streaming.history import CustomerHistory
 
 PENDING_COLUMNS = ["delivery_tag", "queue_name", "received_at", "redelivered", "body", "userid",
@@ -147,7 +148,7 @@ class QueueAlertJob:
             history.add(changes)
 
         msgs = batch.where(F.col("q").isNotNull()).select("q.*")
-        txns = tumble(queue_transactions(msgs), "event_ts")
+        txns = tumble(queue_transactions(new_deliveries(msgs, batch_id, self._path("seen"))), "event_ts")
         marked = watermark_before(txns, "event_ts", ARRIVAL_ORDER, "received_at")
         if prev["max_event"] is not None:
             marked = marked.withColumn("watermark", F.greatest(F.col("watermark"),

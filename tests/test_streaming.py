@@ -13,6 +13,7 @@ from spendwatch.operators.changes import current_customers
 from spendwatch.plans import fraud, streams
 from spendwatch.sinks import documents
 from spendwatch.sources.cdc import holder_events
+from spendwatch.sources.queue import queue_json_decode
 from spendwatch.sources.tables import read_table, stream_table
 from spendwatch.streaming import changelog
 
@@ -121,17 +122,45 @@ def test_queue_ingest_restart_writes_each_record_once(spark, sf0001):
     work = tempfile.mkdtemp(prefix="qi-work-")
     _split(spark, sf0001, data, "queue_msgs", "received_at", 3, upto=2)
     job = QueueIngestJob(spark, f"{work}/topic")
-    start_queue_ingest(streams.distinct_delivery_stream(spark, data, 1), job, f"{work}/ckpt").awaitTermination()
+    start_queue_ingest(stream_table(spark, data, "queue_msgs", 1), job, f"{work}/ckpt").awaitTermination()
     # the last file lands while the job is stopped
     df = read_table(spark, sf0001, "queue_msgs")
     df.withColumn("__p", F.ntile(3).over(Window.orderBy("received_at"))).where("__p = 3").drop("__p") \
         .coalesce(1).write.mode("append").parquet(os.path.join(data, "queue_msgs.parquet"))
-    start_queue_ingest(streams.distinct_delivery_stream(spark, data, 1), job, f"{work}/ckpt").awaitTermination()
+    start_queue_ingest(stream_table(spark, data, "queue_msgs", 1), job, f"{work}/ckpt").awaitTermination()
     got = job.records()
     assert got.count() == got.select("offset").distinct().count()
     assert_same(rows_of(got), rows_of(queue_ingest(df)))
 
 
+def test_push_feed_stops_goes_on_and_delivers_once(spark, sf0001):
+    data, work = tempfile.mkdtemp(prefix="feed-data-"), tempfile.mkdtemp(prefix="feed-work-")
+    _split(spark, sf0001, data, "queue_msgs", "received_at", 3)
+    query = streams.start_push_feed(spark, data, work, every="1 second", max_files=1)
+    while not documents.path_exists(spark, f"{work}/feed/batch=0/_SUCCESS"):
+        query.awaitTermination(1)
+    query.stop()
+    # copies of everything land again, days later
+    msgs = read_table(spark, sf0001, "queue_msgs")
+    msgs.coalesce(1).write.mode("append").parquet(os.path.join(data, "queue_msgs.parquet"))
+    streams.start_push_feed(spark, data, work, max_files=1).awaitTermination()
+    got = spark.read.parquet(f"{work}/feed").drop("batch")
+    expected = queue_json_decode(msgs).where("valid").select(got.columns)
+    assert_same(rows_of(got), rows_of(expected))
+
+
+def test_every_version_join_goes_on_after_a_stop(spark, sf0001):
+    data, work = tempfile.mkdtemp(prefix="join-data-"), tempfile.mkdtemp(prefix="join-work-")
+    _split(spark, sf0001, data, "holder_changes", "seq", 1)
+    _split(spark, sf0001, data, "txn_topic", "offset", 2, upto=1)
+    streams.start_every_version_join(spark, data, work).awaitTermination()
+    read_table(spark, sf0001, "txn_topic").withColumn("__p", F.ntile(2).over(Window.orderBy("offset"))).where("__p = 2").drop("__p") \
+        .coalesce(1).write.mode("append").parquet(os.path.join(data, "txn_topic.parquet"))
+    streams.start_every_version_join(spark, data, work).awaitTermination()
+    expected = fraud.enriched_transactions_f(spark, sf0001)
+    assert_same(rows_of(spark.read.parquet(f"{work}/enriched").select(expected.columns)), rows_of(expected))
+
+
 def test_every_version_stream_matches_batch(spark, sf0001):
     got = streams.enriched_transactions_f_stream(spark, sf0001)
     expected = fraud.enriched_transactions_f(spark, sf0001)
