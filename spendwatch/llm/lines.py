@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendwatch.llm.storage import keeps_names
+
 ASCII_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Stands for a missing document id, below every real one.
@@ -28,6 +30,7 @@ def line_key(line: Column) -> Column:
     return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
+@keeps_names
 def drop_common_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_chars: int = 20,
                       min_docs: int = 3, report: str = "line_report", salts: int = 32) -> DataFrame:
     """``docs`` with its common lines removed, and a struct column ``report``

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendwatch.llm.storage import keeps_names
+
 #: Blocks of a source whose slots are kept in one row.
 RUN = 4096
 
@@ -61,6 +63,7 @@ def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[st
     return slots
 
 
+@keeps_names
 def interleave(docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source", text: str = "text",
                doc_id: str = "doc_id", block_chars: int = 100_000, temperature: float = 0.7, buckets: int = 1024,
                place: str = "mix") -> DataFrame:

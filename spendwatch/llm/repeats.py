@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from spendwatch.llm.storage import stored_table
+from spendwatch.llm.storage import keeps_names, stored_table
 
 PIECE = 1 << 20
 PLACE = np.uint64((1 << 24) - 1)
@@ -248,6 +248,7 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
+@keeps_names
 def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_length: int = 400, rest: str = "rest") -> DataFrame:
     """``docs`` with a struct column ``rest``: ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``
     when every repeated passage is cut out of a text, at all its occurrences."""

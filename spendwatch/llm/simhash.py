@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from spendwatch.llm.components import connected_components
-from spendwatch.llm.storage import stored_table
+from spendwatch.llm.storage import keeps_names, stored_table
 
 #: Generator polynomial of the binary Golay code (length 23, 2^12 words, radius 3).
 GOLAY = 0b110001110101
@@ -149,6 +149,7 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     return rows.join(ids, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
+@keeps_names
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 3, threshold: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies: that with the smallest id.
 

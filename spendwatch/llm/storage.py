@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +31,19 @@ def stored_position() -> Column:
     name = F.col("_metadata.file_name")
     part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int")
     return F.struct(part.alias("part"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def keeps_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators whose own columns begin with an underscore: columns of the input that do so too are renamed
+    while the operator works, and come back under their names."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        aside = {c: f"column {i} set aside" for i, c in enumerate(docs.columns) if c.startswith("_")}
+        if not aside:
+            return operator(docs, *args, **options)
+        named = [aside.get(a, a) if isinstance(a, str) else a for a in args]
+        out = operator(docs.withColumnsRenamed(aside), *named, **{k: aside.get(v, v) if isinstance(v, str) else v for k, v in options.items()})
+        return out.withColumnsRenamed({new: old for old, new in aside.items()})
+
+    return run
