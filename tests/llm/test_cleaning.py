@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -111,6 +112,18 @@ def test_components_of_chains_stars_and_loops(spark):
     assert components.connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
+def joins_in(df):
+    return set(re.findall(r"(Broadcast|SortMerge)\w*Join", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_groups_and_components_are_joined_without_the_driver(spark):
+    docs = spark.createDataFrame(enumerate(random_texts(5)), "doc_id long, text string")
+    links = spark.createDataFrame([(2, 1), (3, 1)], "a long, b long")
+    assert joins_in(simhash.group_near_copies(docs)) == {"SortMerge"}
+    assert joins_in(simhash.near_fingerprints(docs.select("doc_id"))) == {"SortMerge"}
+    assert joins_in(components._large_star(links)) == joins_in(components._small_star(links)) == {"SortMerge"}
+
+
 @pytest.mark.parametrize("blocks, weights", [
     *(({"a": 900, "b": 250, "c": 40, "d": 7}, w) for w in ({"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1, "b": 1}, {"a": 0.9, "b": 0.07, "c": 0.03})),
     *(({"a": 3000, **{f"s{i}": 40 + i % 7 for i in range(n)}}, {"a": 0.333, **{f"s{i}": 0.667 / n for i in range(n)}}) for n in (19, 199, 1200))])
