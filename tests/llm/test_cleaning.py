@@ -120,6 +120,7 @@ def test_groups_and_components_are_joined_without_the_driver(spark):
     docs = spark.createDataFrame(enumerate(random_texts(5)), "doc_id long, text string")
     links = spark.createDataFrame([(2, 1), (3, 1)], "a long, b long")
     assert joins_in(simhash.group_near_copies(docs)) == {"SortMerge"}
+    assert joins_in(simhash.keep_one_of_each(docs)) == {"SortMerge"}
     assert joins_in(simhash.near_fingerprints(docs.select("doc_id"))) == {"SortMerge"}
     assert joins_in(components._large_star(links)) == joins_in(components._small_star(links)) == {"SortMerge"}
 
