@@ -61,6 +61,10 @@ def test_plan_has_no_python_or_cartesian(spark, sf0001, name):
     assert not FORBIDDEN.search(plan), FORBIDDEN.search(plan).group(0)
 
 
+def test_append_alerts_are_joined_without_the_driver(spark, sf0001):
+    assert "BroadcastHashJoin" not in physical_plan(fraud.stolen_card_append(spark, sf0001))
+
+
 @pytest.mark.parametrize("name", ["stolen_card_by_account", "customer_versions", "late_rows_zero_delay",
                                   "queue_ingest", "stolen_card_append"])
 def test_result_does_not_depend_on_partition_count(spark, sf0001, name):
