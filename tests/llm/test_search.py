@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +138,15 @@ def test_a_group_larger_than_a_block_keeps_all_links(spark):
     assert [tuple(r) for r in got] == [(8999, 0, 9000)]
 
 
+def test_groups_of_any_size_are_searched_in_the_graph(monkeypatch):
+    searched, search = [], vector_graph.near_pairs
+    monkeypatch.setattr(vector_graph, "near_pairs", lambda x, t: (searched.append(len(x)), search(x, t))[1])
+    vectors = [[1.0, 0.0], [1.0, 0.01], [1.0, 0.02], [0.0, 1.0]]
+    rows = {"id": [0, 1, 2, 3], "copies": [1, 1, 1, 1], "vector": vectors, "block": [0, 0, 1, 1], "low": [0] * 4, "high": [1] * 4, "blocks": [2] * 4}
+    found = vector_graph._block_links(0.98)(pa.table(rows)).to_pylist()
+    assert searched == [4] and found == [{"id": 0, "n": 1, "least": 0}, {"id": 1, "n": 1, "least": 0}, {"id": 2, "n": 2, "least": 0}]
+
+
 @pytest.mark.parametrize("block", [1, 2, 8192])
 def test_vectors_linked_through_a_larger_id_share_a_component(spark, monkeypatch, block):
     monkeypatch.setattr(vector_graph, "BLOCK", block)
