@@ -91,6 +91,16 @@ def test_fan_out_of_every_version_join(spark):
     assert fraud.append_alerts(fraud.newest_version_join(txns, versions)).count() == 0
 
 
+def test_a_busy_customers_pairs_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fraud, "PAIRED_ROWS", 10)
+    versions = spark.createDataFrame([change(i, "U", t(1), spend=float(i)) for i in range(5)], CHANGE_SCHEMA)
+    txns = spark.createDataFrame([(1, "5000000000000001", float(i), t(4)) for i in range(200)],
+                                 "user_id long, credit_card_number string, amount double, event_ts timestamp")
+    pairs = fraud.every_version_join(txns, versions).select("amount", "avg_credit_spend", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.amount, r.avg_credit_spend) for r in pairs) == [(float(i), float(j)) for i in range(200) for j in range(5)]
+    assert len({r.task for r in pairs}) > 4
+
+
 def test_null_update_offset_order_and_delete(spark):
     rows = [change(1, "R", t(0), email="a"), change(2, "U", t(1), email=None, spend=101.0)]
     cur = ch.current_customers(spark.createDataFrame(rows, CHANGE_SCHEMA)).collect()
