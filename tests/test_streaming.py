@@ -161,6 +161,17 @@ def test_every_version_join_goes_on_after_a_stop(spark, sf0001):
     assert_same(rows_of(spark.read.parquet(f"{work}/enriched").select(expected.columns)), rows_of(expected))
 
 
+def test_a_replayed_batch_pairs_versions_and_transactions_once(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="pairs-")
+    changes, records = read_table(spark, sf0001, "holder_changes"), read_table(spark, sf0001, "txn_topic")
+    for batch, part in ((0, 0), (1, 1), (1, 1), (2, 0)):
+        inputs = changelog.every_version_inputs(records.where(F.col("offset") % 2 == part if batch < 2 else F.lit(False)),
+                                                changes.where(F.col("seq") % 2 == part))
+        changelog.pair_arrivals(inputs, work, batch)
+    expected = fraud.enriched_transactions_f(spark, sf0001)
+    assert_same(rows_of(spark.read.parquet(f"{work}/enriched").select(expected.columns)), rows_of(expected))
+
+
 def test_every_version_stream_matches_batch(spark, sf0001):
     got = streams.enriched_transactions_f_stream(spark, sf0001)
     expected = fraud.enriched_transactions_f(spark, sf0001)
