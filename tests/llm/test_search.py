@@ -140,7 +140,7 @@ def test_a_group_larger_than_a_block_keeps_all_links(spark):
 
 def test_groups_of_any_size_are_searched_in_the_graph(monkeypatch):
     searched, search = [], vector_graph.near_pairs
-    monkeypatch.setattr(vector_graph, "near_pairs", lambda x, t: (searched.append(len(x)), search(x, t))[1])
+    monkeypatch.setattr(vector_graph, "near_pairs", lambda x, *a: (searched.append(len(x)), search(x, *a))[1])
     vectors = [[1.0, 0.0], [1.0, 0.01], [1.0, 0.02], [0.0, 1.0]]
     rows = {"id": [0, 1, 2, 3], "copies": [1, 1, 1, 1], "vector": vectors, "block": [0, 0, 1, 1], "low": [0] * 4, "high": [1] * 4, "blocks": [2] * 4}
     found = vector_graph._block_links(0.98)(pa.table(rows)).to_pylist()
