@@ -4,6 +4,9 @@ Each step fills a table that the next one reads by name: ``customer_versions``,
 ``enriched_transactions``, ``alerts`` and ``daily_report``. The first three are partitioned by the day whose run
 wrote them, so running a day again replaces what it wrote. Alerts and report are partitioned by the day of the
 transactions; a run rewrites the days that its messages belong to, so a late message corrects an earlier day.
+
+Every run looks up its customers among all versions, so these are stored in buckets by customer: the versions are read
+where they lie, and only the run's own rows are moved.
 """
 
 from __future__ import annotations
@@ -16,9 +19,9 @@ from pyspark.sql import functions as F
 from spendwatch.functions.columns import cents, whole_number_key
 from spendwatch.operators.changes import STATE_COLUMNS, customer_versions
 from spendwatch.plans import fraud
-from spendwatch.session import new_work_dir, use_job_settings
+from spendwatch.session import new_work_dir, stored, use_job_settings
 from spendwatch.sinks.documents import path_exists
-from spendwatch.sources.cdc import holder_events, holder_rows
+from spendwatch.sources.cdc import holder_rows
 from spendwatch.sources.queue import queue_transactions
 from spendwatch.sources.tables import read_table
 
@@ -33,6 +36,8 @@ TABLES = {
     "alerts": ("window_start timestamp, window_end timestamp, user_id bigint, total_credit_spend double, avg_credit_spend double, day date", ["day"]),
     "daily_report": ("transactions bigint, enriched bigint, accounts bigint, total_spend double, alerts bigint, alert_spend double, day date", ["day"]),
 }
+#: Buckets of the customer versions; one should fit a task.
+VERSION_BUCKETS = 64
 
 
 class DailyJob:
@@ -46,7 +51,8 @@ class DailyJob:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name, (columns, parts) in TABLES.items():
             if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
-                spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet PARTITIONED BY ({', '.join(parts)}) "
+                buckets = f"CLUSTERED BY (customer_id) INTO {VERSION_BUCKETS} BUCKETS " if name == "customer_versions" else ""
+                spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet PARTITIONED BY ({', '.join(parts)}) {buckets}"
                           f"LOCATION '{location}/{name}'")
                 if path_exists(spark, f"{location}/{name}"):
                     spark.sql(f"MSCK REPAIR TABLE `{database}`.`{name}`")
@@ -63,23 +69,24 @@ class DailyJob:
 
     def _take_changes(self, changes: DataFrame, day: date) -> None:
         """Add the customer versions of all events that the runs before this day have not seen."""
-        stored = self.table("customer_versions").where(F.col("run_day") < F.lit(day))
-        last = stored.agg(F.max("seq")).first()[0]
-        newest = holder_rows(changes).agg(F.max("seq")).first()[0]
-        if newest is None or last is not None and newest <= last:
+        earlier = self.table("customer_versions").where(F.col("run_day") < F.lit(day))
+        last = earlier.agg(F.max("seq")).first()[0]
+        if last is not None:
+            changes = changes.where(F.col("seq") > last)
+        if holder_rows(changes).agg(F.max("seq")).first()[0] is None:
             if not self.table("customer_versions").where(F.col("run_day") == F.lit(day)).isEmpty():
-                self._replace("customer_versions", self.spark.createDataFrame([], stored.schema), day)
+                self._replace("customer_versions", self.spark.createDataFrame([], earlier.schema), day)
             return
-        events = holder_events(changes).select("seq", "op", "change_ts", "id", *STATE_COLUMNS)
+        events = holder_rows(changes).select("seq", "op", "change_ts", "id", *STATE_COLUMNS).distinct()
         if last is not None:
-            events = events.where(F.col("seq") > last)
-            known = stored.join(events.select(F.col("id").alias("customer_id")).distinct(), "customer_id", "left_semi")
+            known = earlier.join(events.select(F.col("id").alias("customer_id")).distinct(), "customer_id", "left_semi")
             newest = known.groupBy("customer_id").agg(F.max_by(F.struct("deleted", *STATE_COLUMNS), "seq").alias("v"), F.max("seq").alias("seq"))
             events = events.unionByName(newest.select(
                 "seq", F.when(F.col("v.deleted"), "D").otherwise("U").alias("op"), F.lit(None).cast("timestamp").alias("change_ts"),
                 F.col("customer_id").alias("id"), *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS]))
         versions = customer_versions(events).withColumn("valid_from", F.when(F.col("op") != "R", F.col("change_ts")))
-        self._replace("customer_versions", versions.where(F.col("seq") > F.lit(-1 if last is None else last)), day)
+        versions = versions.where(F.col("seq") > F.lit(-1 if last is None else last))
+        self._replace("customer_versions", versions.repartition(VERSION_BUCKETS, "customer_id"), day)
 
     def run(self, msgs: DataFrame, changes: DataFrame, day: date) -> None:
         """Take the messages that landed on ``day`` and bring every table up to date."""
@@ -135,7 +142,9 @@ def daily_fraud_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after a run for every landing day, in order."""
     location = new_work_dir(spark, "daily")
     job = DailyJob(spark, location.rsplit("/", 1)[1].replace("-", "_"), location)
-    msgs, changes = read_table(spark, data_dir, "queue_msgs"), read_table(spark, data_dir, "holder_changes")
-    for r in msgs.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect():
-        job.run(msgs, changes, r.day)
+    changes = read_table(spark, data_dir, "holder_changes")
+    # stored by landing day, so that each run opens its own day's messages only
+    landed = stored(read_table(spark, data_dir, "queue_msgs").withColumn("landed", F.to_date("received_at")), by="landed")
+    for r in landed.select("landed").distinct().orderBy("landed").collect():
+        job.run(landed.where(F.col("landed") == F.lit(r.landed)).drop("landed"), changes, r.landed)
     return job.table("daily_report").select("day", *[c for c in job.table("daily_report").columns if c != "day"])

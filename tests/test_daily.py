@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions.columns import cents
 from spendwatch.plans import fraud
-from spendwatch.plans.daily import DailyJob
+from spendwatch.plans.daily import DailyJob, daily_fraud_tables
 from spendwatch.sources.queue import queue_transactions
 from spendwatch.sources.tables import HOLDER_CHANGES_SCHEMA, QUEUE_MSGS_SCHEMA
 
 from helpers import assert_same, rows_of
+from test_history import folder_filters
 
 START = datetime(2026, 3, 1)
 
@@ -66,3 +67,19 @@ def test_runs_by_landing_day_equal_one_run_over_everything(spark):
         spark.sql(f"DROP TABLE {name}.{table}")
     again = DailyJob(spark, name, location)
     assert_same(rows_of(again.table("daily_report").join(left.select("day"), "day", "left_semi").select(left.columns)), rows_of(left))
+
+
+def test_each_run_opens_its_own_messages_only(spark, monkeypatch):
+    msgs, changes = inputs(spark)
+    folder, run, opened = tempfile.mkdtemp(prefix="landed-"), DailyJob.run, []
+    msgs.write.parquet(f"{folder}/queue_msgs.parquet")
+    changes.write.parquet(f"{folder}/holder_changes.parquet")
+
+    def watched(job, msgs, changes, day):
+        opened.append(folder_filters(msgs))
+        run(job, msgs, changes, day)
+
+    monkeypatch.setattr(DailyJob, "run", watched)
+    report, expected = daily_fraud_tables(spark, folder), expected_report(msgs, changes)
+    assert opened == [["landed"]] * msgs.select(F.to_date("received_at")).distinct().count()
+    assert_same(rows_of(report.select(expected.columns)), rows_of(expected))

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spendwatch.operators import scan
 from spendwatch.operators.asof import asof_join
 from spendwatch.operators.scan import carry_scan, global_row_number, number_bucket
 
@@ -35,6 +36,25 @@ def test_carry_scan_last_matches_window(spark):
         assert_same(rows_of(got.select("k", "o", "v")), rows_of(expected.select("k", "o", "v")))
 
 
+def test_only_busy_keys_are_split(spark, monkeypatch):
+    """The null key counts as a key; 30 rows make one busy here."""
+    rows = [(None if k == 2 else k, o, v) for k, o, v in _random_rows(400, 30, 5)] + [(None, 10_000 + i, None) for i in range(40)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    bucketed = df.withColumn("b", number_bucket("o", 50))
+    for how, f in (("last", lambda c: F.last(c, ignorenulls=True)), ("max", F.max)):
+        for current in (True, False):
+            expected = df.withColumn("v", f("v").over(
+                Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, 0 if current else -1)))
+            for busy in (0, 30, 100_000):
+                monkeypatch.setattr(scan, "BUSY_ROWS", busy)
+                got = carry_scan(bucketed, ["k"], "b", ["o"], ["v"], how=how, include_current=current)
+                # rows without a key are kept, their running value has no meaning
+                assert_same(rows_of(got.where("k is not null").select("k", "o", "v")), rows_of(expected.where("k is not null")))
+                assert got.where("k is null").count() == df.where("k is null").count()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_carry_scan_max_before_matches_window(spark):
     df = spark.createDataFrame(_random_rows(300, 4, 2), "k long, o long, v long")
     expected = df.withColumn(
