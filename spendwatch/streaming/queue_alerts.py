@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from spendwatch.functions.columns import exceeds_threshold, format_window_start, whole_number_key
 from spendwatch.operators.windows import GRACE_SECONDS, late_flag, tumble, watermark_before
 from spendwatch.plans import fraud
+from spendwatch.session import stored
 from spendwatch.sinks import documents
 from spendwatch.sinks.documents import BATCH_COLUMN
 from spendwatch.sources import cdc
@@ -54,6 +55,9 @@ PENDING_SCHEMA = (
     "userid double, transaction_timestamp string, event_ts timestamp, amount double, ip_address string, "
     "transaction_id int, credit_card_number string, late boolean")
 
+#: Rows of a micro-batch that one task of a shuffle should get.
+ROWS_PER_TASK = 200_000
+
 VERSION = "struct<deleted boolean, first_name string, last_name string, email string, avg_credit_spend double>"
 
 
@@ -126,21 +130,26 @@ class QueueAlertJob:
         return f"{self._path(name)}-{int(batch_id) % 2}"
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        """Handle one micro-batch, with shuffles sized to the cluster's task
-        slots (one wave of tasks) rather than the session default."""
-        conf = self.spark.conf
-        before = conf.get("spark.sql.shuffle.partitions")
-        conf.set("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
+        """Handle one micro-batch, with shuffles sized to its rows: at least the
+        cluster's task slots (one wave of tasks), more for a large batch."""
+        prev = self._previous(batch_id)
+        batch = batch.persist()
+        rows = batch.count() + self._state("pending", prev[BATCH_COLUMN], PENDING_SCHEMA).count()
+        parts = max(self.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+        # a streaming query hands over its batches in a session of its own
+        key, sessions = "spark.sql.shuffle.partitions", [self.spark, batch.sparkSession]
+        before = [s.conf.get(key) for s in sessions]
+        for s in sessions:
+            s.conf.set(key, str(parts))
         try:
-            self._process(batch, batch_id, final)
+            self._process(batch, batch_id, prev, final)
         finally:
-            conf.set("spark.sql.shuffle.partitions", before)
+            for s, value in zip(sessions, before):
+                s.conf.set(key, value)
+            batch.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int, final: bool) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, prev: dict, final: bool) -> None:
         spark = self.spark
-        prev = self._previous(batch_id)
-        batch = batch.persist()
-
         changes = cdc.table_filter(batch.where(F.col("c").isNotNull()).select("c.*"), cdc.HOLDER_TABLE_PATTERN)
         max_change = _later(prev["max_change"], changes.agg(F.max("change_ts")).first()[0])
         history = CustomerHistory(spark, self._path("history"), batch_id)
@@ -153,11 +162,11 @@ class QueueAlertJob:
         if prev["max_event"] is not None:
             marked = marked.withColumn("watermark", F.greatest(F.col("watermark"),
                                                                F.lit(prev["max_event"]).cast("timestamp")))
-        marked = marked.withColumn("late", late_flag(F.col("window_end"), F.col("watermark"), self.grace)).persist()
+        marked = stored(marked.withColumn("late", late_flag(F.col("window_end"), F.col("watermark"), self.grace)))
         max_event = _later(prev["max_event"], marked.agg(F.max("event_ts")).first()[0])
 
         pending = self._state("pending", prev[BATCH_COLUMN], PENDING_SCHEMA).unionByName(
-            marked.select(*PENDING_COLUMNS)).persist()
+            marked.select(*PENDING_COLUMNS))
 
         if final:
             ready, waiting = pending, pending.where(F.lit(False))
@@ -174,7 +183,7 @@ class QueueAlertJob:
             joined = ready.select("*", F.lit(None).cast("long").alias("customer_id"), F.lit(None).cast(VERSION).alias("version"))
         else:
             joined = fraud.enrich_with_versions(ready, history.versions(customers, ready.select("event_ts")), keep_unmatched=True)
-        joined = joined.persist()
+        joined = stored(joined)
         enriched = fraud.enriched_rows(joined, [*fraud.LANDING_COLUMNS, "late"])
         documents.write_batch(enriched.drop("late"), self._path("enriched"), batch_id)
         late = marked.where("late").select("delivery_tag", "received_at", "body", F.lit("late").alias("reason"))
@@ -186,10 +195,6 @@ class QueueAlertJob:
             spark.range(1).select(F.lit(max_change).cast("timestamp").alias("max_change"),
                                   F.lit(max_event).cast("timestamp").alias("max_event")),
             self._path("_progress"), batch_id)
-        joined.unpersist()
-        pending.unpersist()
-        marked.unpersist()
-        batch.unpersist()
 
     def _group_schema(self) -> str:
         if self.by_account:

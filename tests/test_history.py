@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendwatch.plans import fraud
 from spendwatch.sinks import documents, topics
 from spendwatch.sources.tables import HOLDER_CHANGES_SCHEMA, QUEUE_MSGS_SCHEMA
-from spendwatch.streaming import changelog
+from spendwatch.streaming import changelog, queue_alerts
 from spendwatch.streaming.history import CustomerHistory
 from spendwatch.streaming.queue_alerts import QueueAlertJob, union_inputs
 
@@ -80,6 +80,15 @@ def test_later_batches_store_little_beside_their_input(spark):
     assert max(sizes[1:]) < sizes[0] / 10
 
 
+def test_a_large_batch_is_dealt_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(queue_alerts, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(QueueAlertJob, "_process", lambda *_: parts.append(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    log = spark.createDataFrame(change_log(random.Random(5), 10, 3, 1195), HOLDER_CHANGES_SCHEMA)
+    QueueAlertJob(spark, tempfile.mkdtemp(prefix="large-batch-")).process(union_inputs(log, spark.createDataFrame([], QUEUE_MSGS_SCHEMA)), 0)
+    assert parts == ["120"] and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_compacted_collections_read_like_all_their_batches(spark):
     rng, plain, folded = random.Random(3), *(tempfile.mkdtemp(prefix="docs-") for _ in range(2))
     for batch in range(7):
