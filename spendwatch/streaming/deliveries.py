@@ -22,10 +22,10 @@ def new_deliveries(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """
     spark = batch.sparkSession
     row = F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"})
-    hashed = batch.withColumns({"h1": F.xxhash64(row), "h2": F.xxhash64(F.lit(1), row), "day": F.to_date("received_at")})
-    hashed = hashed.dropDuplicates(["day", "h1", "h2"])
-    days = [r.day for r in batch.select(F.to_date("received_at").alias("day")).distinct().collect()]
-    seen = documents.read_or_empty(spark, path, _SEEN).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-    fresh = hashed.join(seen.select("day", "h1", "h2"), ["day", "h1", "h2"], "left_anti")
-    documents.write_batch(fresh.select("h1", "h2", "day"), path, batch_id, by="day")
-    return fresh.select(*batch.columns)
+    marks = {"h1": F.xxhash64(row), "h2": F.xxhash64(F.lit(1), row), "day": F.to_date("received_at")}
+    days = [r.day for r in batch.select(marks["day"].alias("day")).distinct().collect()]
+    seen = documents.read_or_empty(spark, path, _SEEN).where(F.col("day").isin(days) & (F.col("batch") < batch_id)).select(*marks)
+    # the hashes to store are made distinct by themselves, so the messages are moved once
+    hashes = batch.select(*[c.alias(name) for name, c in marks.items()]).distinct()
+    documents.write_batch(hashes.join(seen, list(marks), "left_anti"), path, batch_id, by="day")
+    return batch.distinct().withColumns(marks).join(seen, list(marks), "left_anti").select(*batch.columns)
