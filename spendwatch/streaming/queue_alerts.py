@@ -245,10 +245,8 @@ class QueueAlertJob:
         self.process(self.spark.createDataFrame([], UNION_SCHEMA), batch_id, final=True)
 
     def last_batch(self):
-        path = self._path("_progress")
-        if not documents.path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
+        # with a declared schema, because the folder is there before the first batch has written its file
+        return documents.read_or_empty(self.spark, self._path("_progress"), f"{BATCH_COLUMN} bigint").agg(F.max(BATCH_COLUMN)).first()[0]
 
     def enriched(self) -> DataFrame:
         return self.spark.read.parquet(self._path("enriched")).drop(BATCH_COLUMN)
